@@ -1,0 +1,636 @@
+"""Whole-estate runs: landing, metadata and ETL runs, package mining and export.
+
+A run computes many reports from one set of loaded tables, writes each as a
+table under an output folder and returns an audit of what it produced.  A
+report that fails is recorded and the others continue.  Output folders are
+taken as arguments; the registered jobs write under the session's shared
+checkpoint folder.
+"""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from estatelens.functions.codes import DENIED, UNSAFE_PATH_CHARS
+from estatelens.functions.names import name_key
+from estatelens.functions.text import redact
+from estatelens.operators import database as db
+from estatelens.operators import etl, instance, jobs, scope
+from estatelens.operators import packages as pk
+from estatelens.operators import schema_reports as sr
+from estatelens.session import fresh_work_path
+from estatelens.sources import artifacts as art
+from estatelens.sources.tables import CATALOG_TABLES, Estate, read_raw
+
+AUDIT_SCHEMA = "report string, server_id bigint, database_id int, schema_name string, rows bigint, status string"
+
+# Column of each schema report that names the schema a row belongs to.
+SCHEMA_REPORT_COLUMN = {
+    "data_dictionary": "schema",
+    "primary_keys": "schema",
+    "tables_without_pk": "schema",
+    "foreign_keys": "child_schema",
+    "index_definitions": "schema",
+    "check_constraints": "schema",
+    "procedure_code": "schema",
+    "function_code": "schema",
+    "trigger_code": "table_schema",
+    "view_code": "schema",
+    "table_sizes": "schema",
+    "extended_properties": "schema",
+    "dependencies": "scope_schema",
+    "user_types": "schema",
+}
+SERVER_REPORTS = ["server_version", "server_config", "linked_servers", "agent_jobs", "server_logins", "database_summary"]
+DATABASE_REPORTS = ["db_principals", "role_members", "db_permissions", "object_summary"]
+
+
+# Landing ----------------------------------------------------------------------
+
+
+def _bad_row(table: str, servers: DataFrame):
+    """Reason a landed row is quarantined, NULL for a good row."""
+    server_missing = F.col("_known").isNull()
+    if table == "sql_instances":
+        return F.when(F.col("server_id").isNull(), F.lit("server_id is null"))
+    if table == "sql_principals":
+        return F.when(F.col("server_id").isNull(), F.lit("server_id is null")).when(
+            server_missing, F.lit("unknown server_id")
+        )
+    return (
+        F.when(F.col("server_id").isNull(), F.lit("server_id is null"))
+        .when(F.col("database_id").isNull(), F.lit("database_id is null"))
+        .when(server_missing, F.lit("unknown server_id"))
+    )
+
+
+def land_catalog(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+    """Land the seven catalog tables, validated, de-duplicated and partitioned by server.
+
+    Bad rows go to a quarantine table with their reason.  Writes overwrite
+    the partitions they touch, so a rerun or a restart yields the same tables
+    and the same counts.
+    """
+    servers = read_raw(spark, source_dir, "sql_instances").select(
+        "server_id", F.lit(True).alias("_known")
+    ).filter(F.col("server_id").isNotNull()).distinct()
+    counts = []
+    for table in CATALOG_TABLES:
+        raw = read_raw(spark, source_dir, table)
+        checked = raw.join(servers, "server_id", "left").withColumn("_reason", _bad_row(table, servers))
+        good = checked.filter(F.col("_reason").isNull()).drop("_reason", "_known").distinct()
+        bad = checked.filter(F.col("_reason").isNotNull()).drop("_known")
+        (
+            good.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("server_id")
+            .parquet(f"{target}/landed/{table}")
+        )
+        bad.write.mode("overwrite").parquet(f"{target}/quarantine/{table}")
+        seen = raw.groupBy("server_id").agg(F.count(F.lit(1)).alias("rows_in"))
+        quarantined = spark.read.parquet(f"{target}/quarantine/{table}").groupBy("server_id").agg(
+            F.count(F.lit(1)).alias("rows_quarantined")
+        )
+        kept = spark.read.parquet(f"{target}/landed/{table}").groupBy("server_id").agg(
+            F.count(F.lit(1)).alias("rows_kept")
+        )
+        per_server = (
+            seen.join(quarantined, seen["server_id"].eqNullSafe(quarantined["server_id"]), "left")
+            .drop(quarantined["server_id"])
+            .join(kept, "server_id", "left")
+        )
+        counts.append(
+            per_server.select(
+                F.lit(table).alias("table_name"),
+                "server_id",
+                "rows_in",
+                F.coalesce("rows_kept", F.lit(0)).cast("bigint").alias("rows_kept"),
+                F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("rows_quarantined"),
+            )
+        )
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+def catalog_snapshot_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the catalog snapshot and report rows read, kept and quarantined."""
+    return land_catalog(spark, source_dir, fresh_work_path(spark, "landing"))
+
+
+# Metadata run -----------------------------------------------------------------
+
+
+def metadata_reports(
+    est: Estate, databases: str | None = None, schemas: str | None = None
+) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """Every catalog report of a metadata run by name, with the run's databases and schemas."""
+    dbs = scope.discover_databases(est.sql_databases, databases)
+    found = scope.discover_schemas(est.sql_databases, est.sql_objects, schemas, dbs if databases else None)
+    scoped = scope.in_scope(est.sql_objects, found)
+    return {
+        "server_version": instance.server_version(est.sql_instances),
+        "server_config": instance.server_config(est.sql_instances, est.sql_databases),
+        "linked_servers": instance.linked_servers(est.sql_instances),
+        "agent_jobs": instance.agent_jobs(est.agent_job_steps),
+        "server_logins": instance.server_logins(est.sql_principals),
+        "database_summary": instance.database_summary(est.sql_databases),
+        "db_principals": db.db_principals(est.sql_principals, dbs, est.sql_instances),
+        "role_members": db.role_members(est.sql_principals, dbs),
+        "db_permissions": db.db_permissions(est.sql_principals, dbs, est.sql_objects),
+        "object_summary": db.object_summary(est.sql_objects, dbs),
+        "data_dictionary": sr.data_dictionary(scoped, est.sql_objects, est.sql_columns, est.sql_indexes),
+        "primary_keys": sr.primary_keys(scoped, est.sql_columns, est.sql_indexes),
+        "tables_without_pk": sr.tables_without_pk(scoped, est.sql_indexes),
+        "foreign_keys": sr.foreign_keys(scoped, est.sql_objects, est.sql_columns),
+        "index_definitions": sr.index_definitions(scoped, est.sql_columns, est.sql_indexes),
+        "check_constraints": sr.check_constraints(scoped, est.sql_objects),
+        "procedure_code": sr.procedure_code(scoped),
+        "function_code": sr.function_code(scoped),
+        "trigger_code": sr.trigger_code(scoped, est.sql_objects),
+        "view_code": sr.view_code(scoped),
+        "table_sizes": sr.table_sizes(scoped, est.sql_indexes),
+        "extended_properties": sr.extended_properties(scoped, est.sql_columns),
+        "dependencies": sr.dependencies(est.sql_dependencies, est.sql_objects, found),
+        "user_types": sr.user_types(est.sql_databases, found),
+    }, dbs, found
+
+
+def _scope_columns(report: str) -> list[str]:
+    if report in SERVER_REPORTS:
+        return ["server_id"]
+    return ["server_id", "database_id"]
+
+
+def _write_report(df: DataFrame, path: str, report: str, fmt: str) -> None:
+    writer = df.write.mode("overwrite").partitionBy(*_scope_columns(report))
+    if fmt == "csv":
+        writer.option("header", True).option("quoteAll", True).option("escape", '"').option(
+            "ignoreLeadingWhiteSpace", False
+        ).option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8").csv(path)
+    else:
+        writer.parquet(path)
+
+
+def _report_counts(spark: SparkSession, report: str, path: str, fmt: str, found: DataFrame) -> DataFrame:
+    """Rows per scope of a written report."""
+    if fmt == "csv":
+        written = spark.read.option("header", True).option("multiLine", True).csv(path)
+    else:
+        written = spark.read.parquet(path)
+    if report in SERVER_REPORTS:
+        return written.groupBy(F.col("server_id").cast("bigint").alias("server_id")).agg(
+            F.count(F.lit(1)).alias("rows")
+        )
+    if report in DATABASE_REPORTS:
+        return written.groupBy(
+            F.col("server_id").cast("bigint").alias("server_id"), F.col("database_id").cast("int").alias("database_id")
+        ).agg(F.count(F.lit(1)).alias("rows"))
+    keyed = written.select(
+        F.col("server_id").cast("bigint").alias("server_id"),
+        F.col("database_id").cast("int").alias("database_id"),
+        name_key(SCHEMA_REPORT_COLUMN[report]).alias("_skey"),
+    )
+    return (
+        keyed.join(scope.schema_keys(found), ["server_id", "database_id", "_skey"], "inner")
+        .groupBy("server_id", "database_id", F.col("_scope").alias("schema_name"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+def run_reports(
+    spark: SparkSession,
+    est: Estate,
+    out: str,
+    databases: str | None = None,
+    schemas: str | None = None,
+    fmt: str = "parquet",
+) -> tuple[DataFrame, list[tuple]]:
+    """Write every catalog report and return (audit per report and scope, outcomes).
+
+    ``outcomes`` has one (report, status, error, seconds, path) tuple per
+    report; a failing report is recorded there and does not stop the others.
+    """
+    reports, dbs, found = metadata_reports(est, databases, schemas)
+    servers = est.sql_instances.select("server_id")
+    db_scopes = dbs.select("server_id", "database_id")
+    schema_scopes = found.select("server_id", "database_id", "schema_name")
+    audits = []
+    outcomes = []
+    for name, df in reports.items():
+        path = f"{out}/{name}"
+        started = time.time()
+        try:
+            if fmt == "csv":
+                df = redact_text(df, keep=set(_scope_columns(name)))
+            _write_report(df, path, name, fmt)
+            counts = _report_counts(spark, name, path, fmt, found)
+            status, error = "OK", None
+        except Exception as exc:  # a failed report is recorded, the run goes on
+            counts, status, error = None, "ERROR", str(exc)
+        outcomes.append((name, status, error, time.time() - started, path))
+        if name in SERVER_REPORTS:
+            scopes = servers.withColumn("database_id", F.lit(None).cast("int")).withColumn(
+                "schema_name", F.lit(None).cast("string")
+            )
+            keys = ["server_id"]
+        elif name in DATABASE_REPORTS:
+            scopes = db_scopes.withColumn("schema_name", F.lit(None).cast("string"))
+            keys = ["server_id", "database_id"]
+        else:
+            scopes = schema_scopes
+            keys = ["server_id", "database_id", "schema_name"]
+        if counts is None:
+            audit = scopes.select(
+                F.lit(name).alias("report"), "server_id", "database_id", "schema_name",
+                F.lit(None).cast("bigint").alias("rows"), F.lit("ERROR").alias("status"),
+            )
+        else:
+            joined = scopes.join(counts, keys, "left")
+            audit = joined.select(
+                F.lit(name).alias("report"),
+                "server_id",
+                "database_id",
+                "schema_name",
+                F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+            ).withColumn("status", F.when(F.col("rows") > 0, F.lit("OK")).otherwise(F.lit("EMPTY")))
+        audits.append(audit)
+    result = audits[0]
+    for a in audits[1:]:
+        result = result.unionByName(a)
+    return result, outcomes
+
+
+def estate_metadata_run(
+    spark: SparkSession, source_dir: str, databases: str | None = None, schemas: str | None = None
+) -> DataFrame:
+    """Every catalog report for the whole estate, with rows per report and scope."""
+    audit, _ = run_reports(spark, Estate(spark, source_dir), fresh_work_path(spark, "metadata"), databases, schemas)
+    return audit
+
+
+def extract_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcome of each extract of a metadata run: status, rows, size and time.
+
+    Status is OK, PERMISSION_DENIED when the error text says access was
+    refused, or ERROR.
+    """
+    out = fresh_work_path(spark, "metadata")
+    audit, outcomes = run_reports(spark, Estate(spark, source_dir), out)
+    rows = audit.groupBy("report").agg(F.sum("rows").alias("rows"))
+    sizes = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(out)
+        .select("path", "length")
+        .withColumn("report", F.regexp_extract("path", r"/metadata-[^/]+/([^/]+)/", 1))
+        .groupBy("report")
+        .agg(F.sum("length").alias("_bytes"))
+    )
+    results = spark.createDataFrame(
+        [(name, status, error, float(seconds)) for name, status, error, seconds, _ in outcomes],
+        "report string, outcome string, error string, seconds double",
+    )
+    status = (
+        F.when(F.col("outcome") == "OK", F.lit("OK"))
+        .when(F.col("error").rlike(DENIED), F.lit("PERMISSION_DENIED"))
+        .otherwise(F.lit("ERROR"))
+    )
+    return (
+        results.join(rows, "report", "left")
+        .join(sizes, "report", "left")
+        .select(
+            F.col("report").alias("label"),
+            status.alias("status"),
+            F.col("rows").cast("bigint").alias("rows"),
+            F.round(F.coalesce("_bytes", F.lit(0)) / F.lit(1048576.0), 2).alias("size_mb"),
+            F.round("seconds", 3).alias("seconds"),
+        )
+    )
+
+
+# Output layout ------------------------------------------------------------------
+
+
+def safe_part(col) -> F.Column:
+    """A name with the characters not allowed in a folder name replaced by '_'."""
+    return F.regexp_replace(col, UNSAFE_PATH_CHARS, "_")
+
+
+def output_paths(instances: DataFrame, dbs: DataFrame, found: DataFrame) -> DataFrame:
+    """Relative output folder of every server, in-scope database and schema."""
+    server_names = instances.select("server_id", safe_part(F.col("server_name")).alias("_server"))
+    db_names = dbs.select("server_id", "database_id", safe_part(F.col("name")).alias("_db"))
+    servers = server_names.select(
+        "server_id",
+        F.lit(None).cast("int").alias("database_id"),
+        F.lit(None).cast("string").alias("schema_name"),
+        F.col("_server").alias("relative_path"),
+    )
+    databases = db_names.join(server_names, "server_id", "inner").select(
+        "server_id",
+        "database_id",
+        F.lit(None).cast("string").alias("schema_name"),
+        F.concat_ws("/", "_server", "_db").alias("relative_path"),
+    )
+    schemas = (
+        found.join(db_names, ["server_id", "database_id"], "inner")
+        .join(server_names, "server_id", "inner")
+        .select(
+            "server_id",
+            "database_id",
+            "schema_name",
+            F.concat_ws("/", "_server", "_db", safe_part(F.col("schema_name"))).alias("relative_path"),
+        )
+    )
+    return servers.unionByName(databases).unionByName(schemas)
+
+
+def report_output_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Relative output folder of every server, in-scope database and discovered schema."""
+    est = Estate(spark, source_dir)
+    dbs = scope.discover_databases(est.sql_databases)
+    found = scope.discover_schemas(est.sql_databases, est.sql_objects)
+    return output_paths(est.sql_instances, dbs, found)
+
+
+def redact_text(df: DataFrame, keep: set[str] | None = None) -> DataFrame:
+    """Apply the redaction patterns to every text column except ``keep``."""
+    keep = keep or set()
+    return df.select(
+        *[
+            redact(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType) and f.name not in keep
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
+def report_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every catalog report as quoted UTF-8 CSV with a header, laid out by scope.
+
+    Free text is redacted before it is written.  Returns rows per report and
+    scope as read back from the CSV files.
+    """
+    audit, _ = run_reports(spark, Estate(spark, source_dir), fresh_work_path(spark, "csv"), fmt="csv")
+    return audit
+
+
+def summarize_output(spark: SparkSession, root: str) -> DataFrame:
+    """Files and MB per top folder under ``root`` and in total (halves to even)."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(root)
+        .select("path", "length")
+    )
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + root.rstrip("/").split("/")[-1] + "/", "")
+    top = F.when(rel.contains("/"), F.substring_index(rel, "/", 1))
+    return (
+        files.select(top.alias("top_dir"), "length")
+        .rollup("top_dir")
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("_bytes"), F.grouping("top_dir").alias("_g"))
+        .filter(F.col("top_dir").isNotNull() | (F.col("_g") == 1))
+        .select(
+            "top_dir",
+            (F.col("_g") == 1).alias("is_total"),
+            "files",
+            F.bround(F.col("_bytes") / F.lit(1048576.0), 2).alias("size_mb"),
+        )
+    )
+
+
+def output_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files and MB written by a CSV export of the estate, per report folder and in total."""
+    out = fresh_work_path(spark, "csv")
+    run_reports(spark, Estate(spark, source_dir), out, fmt="csv")
+    return summarize_output(spark, out)
+
+
+# ETL export and package mining ----------------------------------------------------
+
+KEYS = ["server_id", "origin", "path"]
+
+
+def mine(spark: SparkSession, package_files: DataFrame, work: str):
+    """Artifacts, the node table (materialized once) and every finding."""
+    unpacked = art.unpack_archives(package_files)
+    artifacts = art.artifacts(package_files, unpacked)
+    packages = artifacts.filter(F.col("is_package"))
+    pk.shred_packages(packages).write.mode("overwrite").parquet(f"{work}/nodes")
+    nodes = spark.read.parquet(f"{work}/nodes")
+    findings = {
+        "connections": pk.package_connections(nodes),
+        "sql_tasks": pk.package_sql_tasks(nodes),
+        "sql_sources": pk.package_sql_sources(nodes),
+        "cdata_sql": pk.package_cdata_sql(packages, nodes),
+        "scripts": pk.package_scripts(nodes),
+        "dataflow_components": pk.package_dataflows(nodes),
+    }
+    return artifacts, packages, nodes, findings
+
+
+def mining_summary(packages: DataFrame, nodes: DataFrame, findings: dict[str, DataFrame]) -> DataFrame:
+    """One row per package artifact: whether it parsed and its finding counts."""
+    errors = pk.parse_errors(nodes).select(*KEYS).distinct().withColumn("_bad", F.lit(True))
+    result = packages.select(*KEYS).distinct().join(errors, KEYS, "left").withColumn(
+        "parsed", F.col("_bad").isNull()
+    )
+    for name, df in findings.items():
+        result = result.join(df.groupBy(*KEYS).agg(F.count(F.lit(1)).alias(name)), KEYS, "left")
+    return result.select(
+        *KEYS, "parsed", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in findings]
+    )
+
+
+def package_mining_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mine every package into findings, reports and redacted copies; one row per package."""
+    work = fresh_work_path(spark, "mining")
+    files = Estate(spark, source_dir).package_files
+    artifacts, packages, nodes, findings = mine(spark, files, work)
+    for name, df in findings.items():
+        df.write.mode("overwrite").partitionBy("server_id").parquet(f"{work}/findings/{name}")
+    render_reports(nodes, findings).write.mode("overwrite").partitionBy("server_id", "report").parquet(
+        f"{work}/reports"
+    )
+    redacted_artifacts(artifacts).write.mode("overwrite").partitionBy("origin").parquet(f"{work}/artifacts")
+    return mining_summary(packages, nodes, findings)
+
+
+def artifact_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per server: packages seen and report files of each kind written."""
+    work = fresh_work_path(spark, "mining")
+    _, packages, nodes, findings = mine(spark, Estate(spark, source_dir).package_files, work)
+    per_package = mining_summary(packages, nodes, findings)
+    return per_package.groupBy("server_id").agg(
+        F.count(F.lit(1)).alias("packages"),
+        F.count_if("parsed").alias("sql_files"),
+        F.count_if("parsed").alias("connection_files"),
+        F.count_if(F.col("parsed") & (F.col("dataflow_components") > 0)).alias("dataflow_files"),
+        F.count_if(F.col("parsed") & (F.col("scripts") > 0)).alias("script_files"),
+    )
+
+
+def redacted_artifacts(artifacts: DataFrame) -> DataFrame:
+    return artifacts.select(*KEYS, "relative_path", redact(F.col("text")).alias("text"))
+
+
+def store_redacted_artifacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A redacted copy of every package, configuration file and archive member."""
+    out = fresh_work_path(spark, "artifacts")
+    artifacts = art.artifacts(Estate(spark, source_dir).package_files)
+    redacted_artifacts(artifacts).write.mode("overwrite").partitionBy("origin").parquet(out)
+    return spark.read.parquet(out).select(*KEYS, "relative_path", "text")
+
+
+def _lines(df: DataFrame, report: str, first, second, line) -> DataFrame:
+    """Report lines of one finding kind, ordered by (first, second) inside a package."""
+    return df.select(
+        *KEYS,
+        F.lit(report).alias("report"),
+        first.cast("bigint").alias("_o1"),
+        second.cast("bigint").alias("_o2"),
+        line.alias("line"),
+    )
+
+
+def render_reports(nodes: DataFrame, findings: dict[str, DataFrame]) -> DataFrame:
+    """Text reports as ordered lines: (server, origin, path, report, line_no, line).
+
+    Connection and SQL reports exist for every parsed package, with a
+    placeholder line when empty; script and dataflow reports only with
+    findings.  Lines are numbered inside each package and report, so the
+    rendering never gathers a whole report into one value.
+    """
+    parsed = nodes.filter(F.col("node_id") == 0).select(*KEYS)
+
+    def nz(c):
+        return F.coalesce(F.col(c).cast("string"), F.lit(""))
+
+    last = F.lit(1 << 40)
+    parts = [
+        _lines(
+            findings["connections"], "connections", F.col("node_id"), F.lit(0),
+            F.concat(F.lit("[Connection] "), nz("name"), F.lit(" | ConnectionString: "), nz("connection_string"),
+                     F.lit(" | Server: "), nz("server"), F.lit(" | Database: "), nz("database")),
+        ),
+        _lines(
+            findings["sql_tasks"], "sql", F.col("node_id"), F.lit(0),
+            F.concat(F.lit("[SQLTask] "), nz("task_name"), F.lit(": "), nz("sql_text")),
+        ),
+        _lines(
+            findings["sql_sources"], "sql", F.col("node_id"),
+            F.when(F.col("attribute") == "OpenRowset", 1).when(F.col("attribute") == "SqlCommand", 2).otherwise(3),
+            F.concat(F.lit("["), nz("attribute"), F.lit("] "), nz("task_name"), F.lit(": "), nz("value")),
+        ),
+        _lines(findings["cdata_sql"], "sql", last, F.col("ordinal"), F.concat(F.lit("[CDATA] "), nz("sql_text"))),
+        _lines(
+            findings["scripts"], "scripts", F.col("seq"), F.lit(0),
+            F.concat(F.lit("// "), nz("script_name"), F.lit(" / "), nz("file_name"), F.lit("\n"), nz("code")),
+        ),
+        _lines(
+            findings["dataflow_components"], "dataflows", F.col("node_id"), F.lit(0),
+            F.concat(F.lit("["), nz("type"), F.lit("] "), nz("object_name"), F.lit(" | DataFlow: "), nz("dataflow")),
+        ),
+    ]
+    lines = parts[0]
+    for p in parts[1:]:
+        lines = lines.unionByName(p)
+    placeholders = (
+        parsed.select(*KEYS, F.explode(F.array(F.lit("connections"), F.lit("sql"))).alias("report"))
+        .join(lines.select(*KEYS, "report").distinct(), [*KEYS, "report"], "left_anti")
+        .select(*KEYS, "report", F.lit(0).cast("bigint").alias("_o1"), F.lit(0).cast("bigint").alias("_o2"),
+                F.lit("(none found)").alias("line"))
+    )
+    numbered = lines.unionByName(placeholders).withColumn(
+        "line_no", F.row_number().over(Window.partitionBy(*KEYS, "report").orderBy("_o1", "_o2", "line"))
+    )
+    return numbered.select(*KEYS, "report", F.col("line_no").cast("int"), "line")
+
+
+def job_sql_script(job_steps: DataFrame) -> DataFrame:
+    """T-SQL of agent job steps as script lines, one statement per step."""
+    steps = jobs.tsql_job_steps(job_steps)
+    return steps.select(
+        "server_id",
+        F.lit(None).cast("string").alias("origin"),
+        F.lit(None).cast("string").alias("path"),
+        F.lit("job_sql").alias("report"),
+        "job_name",
+        "step_id",
+        F.concat(F.lit("-- "), F.col("job_name"), F.lit(" / "), F.col("step_name"), F.lit("\n"), redact(F.col("sql_text")), F.lit("\nGO")).alias("line"),
+    )
+
+
+def package_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connection, SQL, script and dataflow reports per package, and the job SQL script."""
+    est = Estate(spark, source_dir)
+    work = fresh_work_path(spark, "reports")
+    _, _, nodes, findings = mine(spark, est.package_files, work)
+    per_package = render_reports(nodes, findings)
+    script = job_sql_script(est.agent_job_steps)
+    script = script.withColumn(
+        "line_no", F.row_number().over(Window.partitionBy("server_id").orderBy("job_name", "step_id")).cast("int")
+    ).select(*KEYS, "report", "line_no", "line")
+    return per_package.unionByName(script)
+
+
+def etl_export_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ETL inventory of the whole estate, with a per-server summary.
+
+    Writes the ETL catalog and job reports (free text redacted), the mined
+    findings, the rendered package reports and redacted artifact copies.
+    """
+    est = Estate(spark, source_dir)
+    work = fresh_work_path(spark, "etl")
+    presence = etl.etl_presence(est.sql_instances, est.sql_databases, est.package_files)
+    inventory = etl.package_inventory(est.ssis_projects)
+    history = etl.execution_history(est.etl_executions)
+    steps = jobs.job_steps(est.agent_job_steps)
+    catalog_reports = {
+        "environment_variables": etl.environment_variables(est.ssis_environments),
+        "project_parameters": etl.project_parameters(est.ssis_projects),
+        "package_inventory": inventory,
+        "execution_history": history,
+        "project_list": etl.project_list(est.ssis_projects),
+        "legacy_package_inventory": etl.legacy_package_inventory(est.package_files),
+        "job_steps": steps,
+        "ssis_job_steps": jobs.ssis_job_steps(est.agent_job_steps),
+        "tsql_job_steps": jobs.tsql_job_steps(est.agent_job_steps),
+        "shell_job_steps": jobs.shell_job_steps(est.agent_job_steps),
+        "job_package_paths": jobs.job_package_paths(est.agent_job_steps),
+    }
+    for name, df in catalog_reports.items():
+        redact_text(df, keep={"server_id"}).write.mode("overwrite").partitionBy("server_id").parquet(
+            f"{work}/reports/{name}"
+        )
+    artifacts, packages, nodes, findings = mine(spark, est.package_files, work)
+    for name, df in findings.items():
+        df.write.mode("overwrite").partitionBy("server_id").parquet(f"{work}/findings/{name}")
+    redacted_artifacts(artifacts).write.mode("overwrite").partitionBy("origin").parquet(f"{work}/artifacts")
+    mined = mining_summary(packages, nodes, findings).groupBy("server_id").agg(
+        F.count(F.lit(1)).alias("package_files"),
+        F.count_if("parsed").alias("parsed_packages"),
+        F.count_if(~F.col("parsed")).alias("failed_packages"),
+    )
+
+    def per_server(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("server_id").agg(F.count(F.lit(1)).alias(name))
+
+    result = (
+        presence.select("server_id", "has_catalog")
+        .join(per_server(spark.read.parquet(f"{work}/reports/package_inventory"), "deployed_packages"), "server_id", "left")
+        .join(per_server(spark.read.parquet(f"{work}/reports/execution_history"), "reported_executions"), "server_id", "left")
+        .join(per_server(spark.read.parquet(f"{work}/reports/job_steps"), "job_steps"), "server_id", "left")
+        .join(mined, "server_id", "left")
+    )
+    counts = ["deployed_packages", "reported_executions", "job_steps", "package_files", "parsed_packages", "failed_packages"]
+    return result.select(
+        "server_id", "has_catalog", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
+    )
