@@ -96,11 +96,11 @@ def package_connections(nodes: DataFrame) -> DataFrame:
     attribute below the manager's first ``ObjectData`` child.
     """
     ok = parsed_nodes(nodes)
-    managers = ok.filter(F.col("local_name") == "ConnectionManager")
-    in_dts = managers.groupBy(*KEYS).agg(F.bool_or(F.col("ns_uri") == DTS_NAMESPACE).alias("_has_dts"))
-    managers = managers.join(in_dts, KEYS, "inner").filter(
-        ~F.col("_has_dts") | (F.col("ns_uri") == DTS_NAMESPACE)
+    managers = ok.filter(F.col("local_name") == "ConnectionManager").withColumn(
+        "_dts", F.col("ns_uri").eqNullSafe(F.lit(DTS_NAMESPACE))
     )
+    in_dts = managers.groupBy(*KEYS).agg(F.bool_or("_dts").alias("_has_dts"))
+    managers = managers.join(in_dts, KEYS, "inner").filter(~F.col("_has_dts") | F.col("_dts"))
     entries = (
         ok.filter(F.size("cm_scopes") > 0)
         .select(*KEYS, "node_id", "cm_scopes", F.posexplode("attr_list").alias("pos", "a"))
