@@ -94,34 +94,76 @@ def package_connections(nodes: DataFrame) -> DataFrame:
     Managers in the package namespace count; a package with none there uses
     the local name in any namespace.  Values come from the first matching
     attribute below the manager's first ``ObjectData`` child.
+
+    One pass over the node table: each manager contributes its own row and
+    each attribute below a manager's ``ObjectData`` contributes a row keyed
+    by that manager; one aggregate per manager and one window per package
+    finish the job, so packages are parsed once.
     """
-    ok = parsed_nodes(nodes)
-    managers = ok.filter(F.col("local_name") == "ConnectionManager").withColumn(
-        "_dts", F.col("ns_uri").eqNullSafe(F.lit(DTS_NAMESPACE))
+    suffixes = ("ConnectionString", "ServerName", "InitialCatalog")
+    is_cm = F.col("local_name") == "ConnectionManager"
+    own = F.when(
+        is_cm,
+        F.array(
+            F.struct(
+                F.col("node_id").alias("cm_id"),
+                F.lit(True).alias("is_cm"),
+                F.col("ns_uri").eqNullSafe(F.lit(DTS_NAMESPACE)).alias("dts"),
+                attr("ObjectName").alias("name"),
+                F.lit(None).cast("struct<node:int,pos:int>").alias("order"),
+                F.lit(None).cast("string").alias("aname"),
+                F.lit(None).cast("string").alias("avalue"),
+            )
+        ),
+    ).otherwise(F.array())
+    wanted = F.filter(
+        F.transform("attr_list", lambda a, i: F.struct(a["name"].alias("name"), a["value"].alias("value"), i.alias("pos"))),
+        lambda a: a["name"].endswith(suffixes[0]) | a["name"].endswith(suffixes[1]) | a["name"].endswith(suffixes[2]),
     )
-    in_dts = managers.groupBy(*KEYS).agg(F.bool_or("_dts").alias("_has_dts"))
-    managers = managers.join(in_dts, KEYS, "inner").filter(~F.col("_has_dts") | F.col("_dts"))
-    entries = (
-        ok.filter(F.size("cm_scopes") > 0)
-        .select(*KEYS, "node_id", "cm_scopes", F.posexplode("attr_list").alias("pos", "a"))
-        .select(*KEYS, F.explode("cm_scopes").alias("cm_id"), "node_id", "pos", "a")
+    below = F.flatten(
+        F.transform(
+            "cm_scopes",
+            lambda cm: F.transform(
+                wanted,
+                lambda a: F.struct(
+                    cm.alias("cm_id"),
+                    F.lit(False).alias("is_cm"),
+                    F.lit(False).alias("dts"),
+                    F.lit(None).cast("string").alias("name"),
+                    F.struct(F.col("node_id").alias("node"), a["pos"].alias("pos")).alias("order"),
+                    a["name"].alias("aname"),
+                    a["value"].alias("avalue"),
+                ),
+            ),
+        )
+    )
+    rows = (
+        parsed_nodes(nodes)
+        .filter(is_cm | (F.size("cm_scopes") > 0))
+        .select(*KEYS, F.explode(F.concat(own, below)).alias("c"))
+        .select(*KEYS, "c.*")
     )
-    order = F.struct("node_id", "pos")
 
     def first_ending(suffix: str) -> Column:
-        return F.min_by(F.col("a.value"), F.when(F.col("a.name").endswith(suffix), order))
-
-    values = entries.groupBy(*KEYS, "cm_id").agg(
-        first_ending("ConnectionString").alias("connection_string"),
-        first_ending("ServerName").alias("server"),
-        first_ending("InitialCatalog").alias("database"),
+        return F.min_by(F.col("avalue"), F.when(F.col("aname").endswith(suffix), F.col("order")))
+
+    per_manager = (
+        rows.groupBy(*KEYS, "cm_id")
+        .agg(
+            F.bool_or("is_cm").alias("is_cm"),
+            F.bool_or("dts").alias("dts"),
+            F.max("name").alias("name"),
+            first_ending(suffixes[0]).alias("connection_string"),
+            first_ending(suffixes[1]).alias("server"),
+            first_ending(suffixes[2]).alias("database"),
+        )
+        .filter(F.col("is_cm"))
+        .withColumn("_has_dts", F.bool_or("dts").over(Window.partitionBy(*KEYS)))
     )
-    return managers.join(
-        values.withColumnRenamed("cm_id", "node_id"), [*KEYS, "node_id"], "left"
-    ).select(
+    return per_manager.filter(~F.col("_has_dts") | F.col("dts")).select(
         *KEYS,
-        "node_id",
-        attr("ObjectName").alias("name"),
+        F.col("cm_id").alias("node_id"),
+        "name",
         redact(F.col("connection_string")).alias("connection_string"),
         "server",
         "database",
@@ -200,25 +242,55 @@ def package_scripts(nodes: DataFrame) -> DataFrame:
 
     A script project inside a script task belongs to both, so its files are
     emitted twice.  An unnamed container is called ``ScriptTask_<n>``, with n
-    the number of files emitted before it.
+    the number of files emitted before it.  One pass: containers and their
+    files meet in windows over the package, so packages are parsed once.
     """
-    ok = parsed_nodes(nodes)
-    files = ok.filter(
+    is_container = (F.col("local_name") == "ScriptProject") | F.lower(
+        F.coalesce(F.try_element_at(F.col("attrs"), F.lit("DTS:CreationName")), F.lit(""))
+    ).contains("scripttask")
+    is_file = (
         F.col("local_name").isin("SourceCode", "File")
         & (F.size("script_containers") > 0)
         & (F.char_length(strip_space(F.col("text"))) > 10)
-    ).select(
-        *KEYS,
-        F.col("node_id").alias("file_node"),
-        "text",
-        F.coalesce(_attr_value("FileName"), _attr_value("Name")).alias("file_name"),
-        F.explode("script_containers").alias("container_id"),
-    )
-    containers = ok.select(*KEYS, F.col("node_id").alias("container_id"), _attr_value("DTS:ObjectName").alias("_cname"))
-    numbered = files.withColumn(
-        "seq", F.row_number().over(Window.partitionBy(*KEYS).orderBy("container_id", "file_node"))
-    ).withColumn("_first", F.min("seq").over(Window.partitionBy(*KEYS, "container_id")))
-    return numbered.join(containers, [*KEYS, "container_id"], "left").select(
+    )
+    entry = "struct<container:int,file_node:int,cname:string,file_name:string,text:string>"
+    own = F.when(
+        is_container,
+        F.array(
+            F.struct(
+                F.col("node_id").alias("container"),
+                F.lit(None).cast("int").alias("file_node"),
+                _attr_value("DTS:ObjectName").alias("cname"),
+                F.lit(None).cast("string").alias("file_name"),
+                F.lit(None).cast("string").alias("text"),
+            )
+        ),
+    ).otherwise(F.array().cast(f"array<{entry}>"))
+    emitted = F.when(
+        is_file,
+        F.transform(
+            "script_containers",
+            lambda c: F.struct(
+                c.alias("container"),
+                F.col("node_id").alias("file_node"),
+                F.lit(None).cast("string").alias("cname"),
+                F.coalesce(_attr_value("FileName"), _attr_value("Name")).alias("file_name"),
+                F.col("text").alias("text"),
+            ),
+        ),
+    ).otherwise(F.array().cast(f"array<{entry}>"))
+    rows = (
+        parsed_nodes(nodes)
+        .filter(is_container | is_file)
+        .select(*KEYS, F.explode(F.concat(own, emitted)).alias("e"))
+        .select(*KEYS, "e.*")
+        .withColumn("_cname", F.max("cname").over(Window.partitionBy(*KEYS, "container")))
+        .filter(F.col("file_node").isNotNull())
+    )
+    numbered = rows.withColumn(
+        "seq", F.row_number().over(Window.partitionBy(*KEYS).orderBy("container", "file_node"))
+    ).withColumn("_first", F.min("seq").over(Window.partitionBy(*KEYS, "container")))
+    return numbered.select(
         *KEYS,
         F.col("seq").cast("int").alias("seq"),
         redact(F.coalesce(F.col("_cname"), F.concat(F.lit("ScriptTask_"), (F.col("_first") - 1).cast("string")))).alias(
