@@ -192,8 +192,16 @@ def project_packages(projects: DataFrame, archive_status: DataFrame) -> DataFram
 
 
 def _stored_packages(package_files: DataFrame) -> DataFrame:
-    """One row per distinct stored package (server, path) of the agent database."""
-    return package_files.filter(F.col("origin") == "msdb").dropDuplicates(["server_id", "path"])
+    """One row per distinct stored package (server, path) of the agent database.
+
+    Only the size of the content is kept, so the package bytes never enter
+    the de-duplicating shuffle.
+    """
+    return (
+        package_files.filter(F.col("origin") == "msdb")
+        .select("server_id", "path", "folder", "modified_time", F.octet_length("content").alias("_bytes"))
+        .distinct()
+    )
 
 
 def legacy_package_inventory(package_files: DataFrame) -> DataFrame:
@@ -204,7 +212,7 @@ def legacy_package_inventory(package_files: DataFrame) -> DataFrame:
         last_segment("path").alias("package_name"),
         "folder",
         F.col("modified_time").alias("created"),
-        F.expr("octet_length(content) div 1024").cast("bigint").alias("size_kb"),
+        F.expr("_bytes div 1024").cast("bigint").alias("size_kb"),
     )
 
 

@@ -85,7 +85,8 @@ def land_catalog(spark: SparkSession, source_dir: str, target: str) -> DataFrame
         good = checked.filter(F.col("_reason").isNull()).drop("_reason", "_known").distinct()
         bad = checked.filter(F.col("_reason").isNotNull()).drop("_known")
         (
-            good.write.mode("overwrite")
+            good.hint("rebalance", "server_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("server_id")
             .parquet(f"{target}/landed/{table}")
@@ -168,7 +169,8 @@ def _scope_columns(report: str) -> list[str]:
 
 
 def _write_report(df: DataFrame, path: str, report: str, fmt: str) -> None:
-    writer = df.write.mode("overwrite").partitionBy(*_scope_columns(report))
+    cols = _scope_columns(report)
+    writer = df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols)
     if fmt == "csv":
         writer.option("header", True).option("quoteAll", True).option("escape", '"').option(
             "ignoreLeadingWhiteSpace", False
@@ -216,6 +218,10 @@ def run_reports(
     ``outcomes`` has one (report, status, error, seconds, path) tuple per
     report; a failing report is recorded there and does not stop the others.
     """
+    est.materialize(
+        "sql_instances", "sql_databases", "sql_objects", "sql_columns", "sql_indexes",
+        "sql_principals", "agent_job_steps",
+    )
     reports, dbs, found = metadata_reports(est, databases, schemas)
     servers = est.sql_instances.select("server_id")
     db_scopes = dbs.select("server_id", "database_id")
@@ -455,11 +461,13 @@ def package_mining_run(spark: SparkSession, source_dir: str) -> DataFrame:
     files = Estate(spark, source_dir).package_files
     artifacts, packages, nodes, findings = mine(spark, files, work)
     for name, df in findings.items():
-        df.write.mode("overwrite").partitionBy("server_id").parquet(f"{work}/findings/{name}")
-    render_reports(nodes, findings).write.mode("overwrite").partitionBy("server_id", "report").parquet(
-        f"{work}/reports"
-    )
-    redacted_artifacts(artifacts).write.mode("overwrite").partitionBy("origin").parquet(f"{work}/artifacts")
+        df.hint("rebalance", "server_id").write.mode("overwrite").partitionBy("server_id").parquet(
+            f"{work}/findings/{name}"
+        )
+    render_reports(nodes, findings).hint("rebalance", "server_id", "report").write.mode("overwrite").partitionBy(
+        "server_id", "report"
+    ).parquet(f"{work}/reports")
+    redacted_artifacts(artifacts).hint("rebalance", "origin").write.mode("overwrite").partitionBy("origin").parquet(f"{work}/artifacts")
     return mining_summary(packages, nodes, findings)
 
 
@@ -485,7 +493,7 @@ def store_redacted_artifacts(spark: SparkSession, source_dir: str) -> DataFrame:
     """A redacted copy of every package, configuration file and archive member."""
     out = fresh_work_path(spark, "artifacts")
     artifacts = art.artifacts(Estate(spark, source_dir).package_files)
-    redacted_artifacts(artifacts).write.mode("overwrite").partitionBy("origin").parquet(out)
+    redacted_artifacts(artifacts).hint("rebalance", "origin").write.mode("overwrite").partitionBy("origin").parquet(out)
     return spark.read.parquet(out).select(*KEYS, "relative_path", "text")
 
 
@@ -555,30 +563,32 @@ def render_reports(nodes: DataFrame, findings: dict[str, DataFrame]) -> DataFram
 
 
 def job_sql_script(job_steps: DataFrame) -> DataFrame:
-    """T-SQL of agent job steps as script lines, one statement per step."""
+    """T-SQL of agent job steps as script lines: one script per job, one line per step.
+
+    Lines are numbered inside their job (a group bounded by the job's step
+    count), never across a whole server.
+    """
     steps = jobs.tsql_job_steps(job_steps)
+    order = Window.partitionBy("server_id", "job_id").orderBy("step_id")
     return steps.select(
         "server_id",
-        F.lit(None).cast("string").alias("origin"),
-        F.lit(None).cast("string").alias("path"),
+        F.lit("agent_job").alias("origin"),
+        F.col("job_name").alias("path"),
         F.lit("job_sql").alias("report"),
-        "job_name",
-        "step_id",
-        F.concat(F.lit("-- "), F.col("job_name"), F.lit(" / "), F.col("step_name"), F.lit("\n"), redact(F.col("sql_text")), F.lit("\nGO")).alias("line"),
+        F.row_number().over(order).cast("int").alias("line_no"),
+        F.concat(
+            F.lit("-- "), F.col("job_name"), F.lit(" / "), F.col("step_name"), F.lit("\n"),
+            redact(F.col("sql_text")), F.lit("\nGO"),
+        ).alias("line"),
     )
 
 
 def package_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Connection, SQL, script and dataflow reports per package, and the job SQL script."""
+    """Connection, SQL, script and dataflow reports per package, and one job SQL script per job."""
     est = Estate(spark, source_dir)
     work = fresh_work_path(spark, "reports")
     _, _, nodes, findings = mine(spark, est.package_files, work)
-    per_package = render_reports(nodes, findings)
-    script = job_sql_script(est.agent_job_steps)
-    script = script.withColumn(
-        "line_no", F.row_number().over(Window.partitionBy("server_id").orderBy("job_name", "step_id")).cast("int")
-    ).select(*KEYS, "report", "line_no", "line")
-    return per_package.unionByName(script)
+    return render_reports(nodes, findings).unionByName(job_sql_script(est.agent_job_steps))
 
 
 def etl_export_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -587,7 +597,7 @@ def etl_export_run(spark: SparkSession, source_dir: str) -> DataFrame:
     Writes the ETL catalog and job reports (free text redacted), the mined
     findings, the rendered package reports and redacted artifact copies.
     """
-    est = Estate(spark, source_dir)
+    est = Estate(spark, source_dir).materialize("ssis_projects", "agent_job_steps", "package_files")
     work = fresh_work_path(spark, "etl")
     presence = etl.etl_presence(est.sql_instances, est.sql_databases, est.package_files)
     inventory = etl.package_inventory(est.ssis_projects)
@@ -607,13 +617,17 @@ def etl_export_run(spark: SparkSession, source_dir: str) -> DataFrame:
         "job_package_paths": jobs.job_package_paths(est.agent_job_steps),
     }
     for name, df in catalog_reports.items():
-        redact_text(df, keep={"server_id"}).write.mode("overwrite").partitionBy("server_id").parquet(
+        redact_text(df, keep={"server_id"}).hint("rebalance", "server_id").write.mode("overwrite").partitionBy(
+            "server_id"
+        ).parquet(
             f"{work}/reports/{name}"
         )
     artifacts, packages, nodes, findings = mine(spark, est.package_files, work)
     for name, df in findings.items():
-        df.write.mode("overwrite").partitionBy("server_id").parquet(f"{work}/findings/{name}")
-    redacted_artifacts(artifacts).write.mode("overwrite").partitionBy("origin").parquet(f"{work}/artifacts")
+        df.hint("rebalance", "server_id").write.mode("overwrite").partitionBy("server_id").parquet(
+            f"{work}/findings/{name}"
+        )
+    redacted_artifacts(artifacts).hint("rebalance", "origin").write.mode("overwrite").partitionBy("origin").parquet(f"{work}/artifacts")
     mined = mining_summary(packages, nodes, findings).groupBy("server_id").agg(
         F.count(F.lit(1)).alias("package_files"),
         F.count_if("parsed").alias("parsed_packages"),

@@ -75,8 +75,11 @@ def package_file_scan(package_files: DataFrame) -> DataFrame:
 
     Repeated listings of a file count once; empty files are skipped; config
     files are kept only when their text mentions SSIS, DTS or ConnectionString.
+    Listings of one (server, origin, path) are identical copies, so they are
+    removed with a hash aggregate over the key and content, combined
+    map-side before the shuffle.
     """
-    listing = scan_filter(package_files).dropDuplicates(ARTIFACT_KEYS)
+    listing = scan_filter(package_files).select(*ARTIFACT_KEYS, "content").distinct()
     return scan_decode(listing)
 
 
@@ -84,7 +87,8 @@ def legacy_package_decode(package_files: DataFrame) -> DataFrame:
     """Packages stored in the agent database as text with their folder."""
     stored = (
         package_files.filter((F.col("origin") == "msdb") & (F.octet_length("content") > 0))
-        .dropDuplicates(["server_id", "path"])
+        .select("server_id", "path", "folder", "content")
+        .distinct()
     )
     ship_package(package_files.sparkSession)
     return stored.select(
@@ -163,11 +167,7 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def unpack_archives(package_files: DataFrame) -> DataFrame:
     """Every catalog archive expanded: member rows, error rows and marker rows."""
-    archives = (
-        package_files.filter(F.col("origin") == "catalog")
-        .dropDuplicates(["server_id", "path"])
-        .select("server_id", "path", "content")
-    )
+    archives = package_files.filter(F.col("origin") == "catalog").select("server_id", "path", "content").distinct()
     ship_package(package_files.sparkSession)
     return archives.mapInArrow(_unpack_batches, UNPACK_DDL)
 

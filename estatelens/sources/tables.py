@@ -168,6 +168,18 @@ class Estate:
             self._cache[name] = load(self.spark, self.source_dir, name)
         return self._cache[name]
 
+    def materialize(self, *names: str) -> "Estate":
+        """Read and de-duplicate ``names`` once, into the shared checkpoint folder.
+
+        A run that feeds many reports from the same tables then scans and
+        de-duplicates each table once instead of once per report.
+        """
+        from estatelens.session import cut_lineage
+
+        for name in names:
+            self._cache[name] = cut_lineage(self.table(name))
+        return self
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name in ("spark", "source_dir"):
             raise AttributeError(name)
