@@ -34,29 +34,48 @@ def transitive_closure(edges: DataFrame, src: str, dst: str, max_rounds: int | N
         *SCOPE, F.col("_a").alias("_src"), F.col("_b").alias("_dst"), F.lit(1).alias("depth")
     )
     frontier = cut_lineage(frontier)
-    known = frontier
+    rounds = [frontier]
     depth = 1
     while frontier.limit(1).count() > 0:
         if max_rounds is not None and depth >= max_rounds:
             break
         depth += 1
+        known = _union(rounds).select(*SCOPE, "_src", "_dst")
         step = (
             frontier.select(*SCOPE, "_src", F.col("_dst").alias("_a"))
             .join(hops, [*SCOPE, "_a"], "inner")
             .select(*SCOPE, "_src", F.col("_b").alias("_dst"))
             .filter(F.col("_src") != F.col("_dst"))
             .distinct()
-            .join(known.select(*SCOPE, "_src", "_dst"), [*SCOPE, "_src", "_dst"], "left_anti")
+            .join(known, [*SCOPE, "_src", "_dst"], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
         frontier = cut_lineage(step)
-        known = cut_lineage(known.unionByName(frontier))
+        rounds.append(frontier)
+    known = _union(rounds)
     return known.select(*SCOPE, F.col("_src").alias(src), F.col("_dst").alias(dst), F.col("depth").cast("int"))
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    """Union of the checkpointed rounds; each is a scan, so nothing is rewritten."""
+    result = frames[0]
+    for f in frames[1:]:
+        result = result.unionByName(f)
+    return result
+
+
 def dependency_impact_closure(dependencies: DataFrame) -> DataFrame:
-    """Every object with all code that depends on it, directly or through other code."""
-    edges = dependencies.filter(F.col("referenced_id").isNotNull()).select(
+    """Every object with all code that depends on it, directly or through other code.
+
+    Only references resolved inside the same database count: rows naming
+    another database or server are left out even when they carry an id.
+    """
+    local = (
+        F.col("referenced_id").isNotNull()
+        & F.col("referenced_database_name").isNull()
+        & F.col("referenced_server_name").isNull()
+    )
+    edges = dependencies.filter(local).select(
         *SCOPE,
         F.col("referenced_id").alias("object_id"),
         F.col("referencing_id").alias("dependent_id"),

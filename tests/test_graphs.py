@@ -42,7 +42,10 @@ def test_dependency_closure_matches_search(spark, sf_mid):
     deps = load(spark, sf_mid, "sql_dependencies")
     edges = [
         ((r["server_id"], r["database_id"]), r["referenced_id"], r["referencing_id"])
-        for r in deps.filter("referenced_id is not null").collect()
+        for r in deps.collect()
+        if r["referenced_id"] is not None
+        and r["referenced_database_name"] is None
+        and r["referenced_server_name"] is None
     ]
     want = bfs_closure(edges)
     got = {
@@ -86,3 +89,30 @@ def test_load_levels(spark):
     all_objects = tables.unionByName(fk_rows).selectExpr("*", "'dbo' as schema_name", "concat('t', object_id) as name")
     got = {r["object_id"]: r["load_level"] for r in graphs.foreign_key_load_order(all_objects).collect()}
     assert got == {10: 0, 11: 1, 12: 2, 13: None, 14: None, 15: None}
+
+
+def test_load_levels_match_search(spark, sf_mid):
+    objects = load(spark, sf_mid, "sql_objects")
+    rows = objects.select("server_id", "database_id", "object_id", "type", "parent_object_id", "referenced_object_id").collect()
+    tables = {(r["server_id"], r["database_id"], r["object_id"]) for r in rows if r["type"].strip() == "U"}
+    refs = defaultdict(set)
+    for r in rows:
+        if r["type"].strip() != "F":
+            continue
+        child = (r["server_id"], r["database_id"], r["parent_object_id"])
+        parent = (r["server_id"], r["database_id"], r["referenced_object_id"])
+        if child in tables and parent in tables and child != parent:
+            refs[child].add(parent)
+    level = {t: 0 for t in tables if not refs[t]}
+    changed = True
+    while changed:
+        changed = False
+        for t in tables:
+            if t not in level and all(p in level for p in refs[t]):
+                level[t] = 1 + max(level[p] for p in refs[t])
+                changed = True
+    got = {
+        (r["server_id"], r["database_id"], r["object_id"]): r["load_level"]
+        for r in graphs.foreign_key_load_order(objects).collect()
+    }
+    assert got == {t: level.get(t) for t in tables}
