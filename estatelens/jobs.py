@@ -2,8 +2,8 @@
 
     python -m estatelens.jobs <job> <snapshot folder> [<output folder>]
 
-runs the job on a local session and writes its result as Parquet (or shows
-the first rows when no output folder is given).
+runs the job on a local session and writes its result as Parquet to a new
+output folder (or shows the first rows when no output folder is given).
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def main(argv: list[str]) -> int:
     spark = configure(local_session())
     result = JOBS[argv[0]](spark, argv[1])
     if len(argv) > 2:
-        result.write.mode("overwrite").parquet(argv[2])
+        result.write.parquet(argv[2])
     else:
         result.show(20, truncate=80)
     return 0

@@ -22,7 +22,7 @@ from estatelens.operators import database as db
 from estatelens.operators import etl, instance, jobs, scope
 from estatelens.operators import packages as pk
 from estatelens.operators import schema_reports as sr
-from estatelens.session import fresh_work_path
+from estatelens.session import fresh_work_path, write_once
 from estatelens.sources import artifacts as art
 from estatelens.sources.tables import CATALOG_TABLES, Estate, read_raw
 
@@ -71,9 +71,9 @@ def _bad_row(table: str, servers: DataFrame):
 def land_catalog(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
     """Land the seven catalog tables, validated, de-duplicated and partitioned by server.
 
-    Bad rows go to a quarantine table with their reason.  Writes overwrite
-    the partitions they touch, so a rerun or a restart yields the same tables
-    and the same counts.
+    Bad rows go to a quarantine table with their reason.  Each table is
+    written once (``write_once``): a rerun or a restart after a stop finds
+    the committed tables, writes nothing and reports the same counts.
     """
     servers = read_raw(spark, source_dir, "sql_instances").select(
         "server_id", F.lit(True).alias("_known")
@@ -84,19 +84,13 @@ def land_catalog(spark: SparkSession, source_dir: str, target: str) -> DataFrame
         checked = raw.join(servers, "server_id", "left").withColumn("_reason", _bad_row(table, servers))
         good = checked.filter(F.col("_reason").isNull()).drop("_reason", "_known").distinct()
         bad = checked.filter(F.col("_reason").isNotNull()).drop("_known")
-        (
-            good.hint("rebalance", "server_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("server_id")
-            .parquet(f"{target}/landed/{table}")
-        )
-        bad.write.mode("overwrite").parquet(f"{target}/quarantine/{table}")
+        landed = write_once(good, f"{target}/landed/{table}", partition_by=["server_id"])
+        quarantine = write_once(bad, f"{target}/quarantine/{table}")
         seen = raw.groupBy("server_id").agg(F.count(F.lit(1)).alias("rows_in"))
-        quarantined = spark.read.parquet(f"{target}/quarantine/{table}").groupBy("server_id").agg(
+        quarantined = spark.read.parquet(quarantine).groupBy("server_id").agg(
             F.count(F.lit(1)).alias("rows_quarantined")
         )
-        kept = spark.read.parquet(f"{target}/landed/{table}").groupBy("server_id").agg(
+        kept = spark.read.parquet(landed).groupBy("server_id").agg(
             F.count(F.lit(1)).alias("rows_kept")
         )
         per_server = (
@@ -170,7 +164,7 @@ def _scope_columns(report: str) -> list[str]:
 
 def _write_report(df: DataFrame, path: str, report: str, fmt: str) -> None:
     cols = _scope_columns(report)
-    writer = df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols)
+    writer = df.hint("rebalance", *cols).write.partitionBy(*cols)
     if fmt == "csv":
         writer.option("header", True).option("quoteAll", True).option("escape", '"').option(
             "ignoreLeadingWhiteSpace", False
@@ -429,7 +423,7 @@ def mine(spark: SparkSession, package_files: DataFrame, work: str):
     unpacked = art.unpack_archives(package_files)
     artifacts = art.artifacts(package_files, unpacked)
     packages = artifacts.filter(F.col("is_package"))
-    pk.shred_packages(packages).write.mode("overwrite").parquet(f"{work}/nodes")
+    pk.shred_packages(packages).write.parquet(f"{work}/nodes")
     nodes = spark.read.parquet(f"{work}/nodes")
     findings = {
         "connections": pk.package_connections(nodes),
@@ -461,13 +455,13 @@ def package_mining_run(spark: SparkSession, source_dir: str) -> DataFrame:
     files = Estate(spark, source_dir).package_files
     artifacts, packages, nodes, findings = mine(spark, files, work)
     for name, df in findings.items():
-        df.hint("rebalance", "server_id").write.mode("overwrite").partitionBy("server_id").parquet(
+        df.hint("rebalance", "server_id").write.partitionBy("server_id").parquet(
             f"{work}/findings/{name}"
         )
-    render_reports(nodes, findings).hint("rebalance", "server_id", "report").write.mode("overwrite").partitionBy(
+    render_reports(nodes, findings).hint("rebalance", "server_id", "report").write.partitionBy(
         "server_id", "report"
     ).parquet(f"{work}/reports")
-    redacted_artifacts(artifacts).hint("rebalance", "origin").write.mode("overwrite").partitionBy("origin").parquet(f"{work}/artifacts")
+    redacted_artifacts(artifacts).hint("rebalance", "origin").write.partitionBy("origin").parquet(f"{work}/artifacts")
     return mining_summary(packages, nodes, findings)
 
 
@@ -493,7 +487,7 @@ def store_redacted_artifacts(spark: SparkSession, source_dir: str) -> DataFrame:
     """A redacted copy of every package, configuration file and archive member."""
     out = fresh_work_path(spark, "artifacts")
     artifacts = art.artifacts(Estate(spark, source_dir).package_files)
-    redacted_artifacts(artifacts).hint("rebalance", "origin").write.mode("overwrite").partitionBy("origin").parquet(out)
+    redacted_artifacts(artifacts).hint("rebalance", "origin").write.partitionBy("origin").parquet(out)
     return spark.read.parquet(out).select(*KEYS, "relative_path", "text")
 
 
@@ -617,17 +611,17 @@ def etl_export_run(spark: SparkSession, source_dir: str) -> DataFrame:
         "job_package_paths": jobs.job_package_paths(est.agent_job_steps),
     }
     for name, df in catalog_reports.items():
-        redact_text(df, keep={"server_id"}).hint("rebalance", "server_id").write.mode("overwrite").partitionBy(
+        redact_text(df, keep={"server_id"}).hint("rebalance", "server_id").write.partitionBy(
             "server_id"
         ).parquet(
             f"{work}/reports/{name}"
         )
     artifacts, packages, nodes, findings = mine(spark, est.package_files, work)
     for name, df in findings.items():
-        df.hint("rebalance", "server_id").write.mode("overwrite").partitionBy("server_id").parquet(
+        df.hint("rebalance", "server_id").write.partitionBy("server_id").parquet(
             f"{work}/findings/{name}"
         )
-    redacted_artifacts(artifacts).hint("rebalance", "origin").write.mode("overwrite").partitionBy("origin").parquet(f"{work}/artifacts")
+    redacted_artifacts(artifacts).hint("rebalance", "origin").write.partitionBy("origin").parquet(f"{work}/artifacts")
     mined = mining_summary(packages, nodes, findings).groupBy("server_id").agg(
         F.count(F.lit(1)).alias("package_files"),
         F.count_if("parsed").alias("parsed_packages"),

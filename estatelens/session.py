@@ -13,7 +13,9 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings a job over a whole estate wants; applied by ``configure``.
 RECOMMENDED_CONF = {
@@ -125,3 +127,34 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(target)
     _SHIPPED.add(id(sc))
+
+
+def committed(spark: SparkSession, path: str) -> str | None:
+    """The committed attempt folder of a write-once table, or None."""
+    try:
+        row = spark.read.parquet(f"{path}/commits").agg(F.min("attempt")).first()
+    except AnalysisException:
+        return None
+    return None if row is None or row[0] is None else f"{path}/{row[0]}"
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the table at ``path`` unless a committed copy exists; return its folder.
+
+    Each attempt writes into its own new folder and is recorded in the
+    table's commit log only after the write finished.  A rerun or a replayed
+    streaming batch finds the committed attempt and writes nothing, so the
+    result is idempotent and nothing is ever overwritten or deleted; an
+    interrupted attempt is simply never committed.
+    """
+    spark = df.sparkSession
+    done = committed(spark, path)
+    if done is not None:
+        return done
+    attempt = f"attempt={uuid.uuid4().hex}"
+    writer = df.write
+    if partition_by:
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer.parquet(f"{path}/{attempt}")
+    spark.createDataFrame([(attempt,)], "attempt string").write.mode("append").parquet(f"{path}/commits")
+    return committed(spark, path) or f"{path}/{attempt}"

@@ -4,19 +4,20 @@ Every job is checkpointed and runs with ``trigger(availableNow=True)``: it
 processes what has landed since its last run and stops, so the same code
 serves a scheduled incremental job and a continuous one.  Sinks are
 exactly-once: the file sink commits through its metadata log, and the merged
-execution table is written by ``foreachBatch`` in a way that a replayed batch
-rewrites the same result.
+execution table is written once per batch by ``foreachBatch``, so a replayed
+batch finds its committed result instead of writing again.
 """
 
 from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators.etl import EXECUTION_COLUMNS
-from estatelens.session import table_path, work_path
+from estatelens.session import committed, table_path, work_path, write_once
 from estatelens.sources.artifacts import ARTIFACT_KEYS, scan_decode, scan_filter
 from estatelens.sources.tables import schema_of
 
@@ -35,10 +36,19 @@ def read_stream_like(spark: SparkSession, source_dir: str, name: str) -> DataFra
     return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
+# Layout of the tables and state these jobs keep; a new layout starts from new folders.
+STATE_LAYOUT = "layout-2"
+
+
 def job_paths(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
-    """Stable sink and checkpoint paths for one job over one source folder."""
+    """Stable sink and checkpoint paths for one job over one source folder.
+
+    The same job over the same folder resumes where it stopped; a job whose
+    stored layout changed uses new folders rather than misreading old ones.
+    """
     tag = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:12]
-    return work_path(spark, "streams", job, tag, "table"), work_path(spark, "streams", job, tag, "checkpoint")
+    base = ["streams", job, STATE_LAYOUT, tag]
+    return work_path(spark, *base, "table"), work_path(spark, *base, "checkpoint")
 
 
 def run_append(stream: DataFrame, sink: str, checkpoint: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -103,24 +113,25 @@ def merge_executions(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     return _reduce_versions(incoming)
 
 
-def _slot(root: str, batch_id: int) -> str:
-    return f"{root}/state/slot={batch_id % 2}"
+def _state(root: str, batch_id: int) -> str:
+    return f"{root}/state/batch={batch_id}"
 
 
 def merge_stream(stream: DataFrame, root: str, checkpoint: str) -> int | None:
     """Run the merge stream; return the id of the last committed batch (or None).
 
-    Batch k reads the state written by batch k-1 from one slot and writes the
-    other, then records k in the commit log.  A replayed batch k reads the
-    same slot and overwrites its own, so replays and restarts are idempotent.
+    Batch k merges the committed state of batch k-1 with its rows and writes
+    the result once as the state of batch k (``write_once``), then records k
+    in the batch log.  A replayed batch finds its committed state and writes
+    nothing, so replays and restarts are idempotent and nothing is deleted.
     """
     spark = stream.sparkSession
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        state = spark.read.parquet(_slot(root, batch_id - 1)) if batch_id > 0 else None
-        merged = merge_executions(state, batch)
-        merged.write.mode("overwrite").parquet(_slot(root, batch_id))
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(f"{root}/commits")
+        previous = committed(spark, _state(root, batch_id - 1)) if batch_id > 0 else None
+        state = spark.read.parquet(previous) if previous else None
+        write_once(merge_executions(state, batch), _state(root, batch_id))
+        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(f"{root}/batches")
 
     query = (
         stream.writeStream.foreachBatch(commit)
@@ -136,8 +147,8 @@ def merge_stream(stream: DataFrame, root: str, checkpoint: str) -> int | None:
 
 def _last_commit(spark: SparkSession, root: str) -> int | None:
     try:
-        row = spark.read.parquet(f"{root}/commits").agg(F.max("batch_id")).first()
-    except Exception:  # no batch has committed yet
+        row = spark.read.parquet(f"{root}/batches").agg(F.max("batch_id")).first()
+    except AnalysisException:  # no batch has committed yet
         return None
     return None if row is None or row[0] is None else int(row[0])
 
@@ -147,7 +158,7 @@ def current_executions(spark: SparkSession, root: str) -> DataFrame | None:
     last = _last_commit(spark, root)
     if last is None:
         return None
-    state = spark.read.parquet(_slot(root, last))
+    state = spark.read.parquet(committed(spark, _state(root, last)))
     return state.select(
         "server_id",
         "execution_id",
