@@ -22,6 +22,7 @@ from estatelens.operators import database as db
 from estatelens.operators import etl, instance, jobs, scope
 from estatelens.operators import packages as pk
 from estatelens.operators import schema_reports as sr
+from estatelens.plans.sinks import write_report_csv
 from estatelens.session import fresh_work_path, write_once
 from estatelens.sources import artifacts as art
 from estatelens.sources.tables import CATALOG_TABLES, Estate, read_raw
@@ -164,13 +165,10 @@ def _scope_columns(report: str) -> list[str]:
 
 def _write_report(df: DataFrame, path: str, report: str, fmt: str) -> None:
     cols = _scope_columns(report)
-    writer = df.hint("rebalance", *cols).write.partitionBy(*cols)
     if fmt == "csv":
-        writer.option("header", True).option("quoteAll", True).option("escape", '"').option(
-            "ignoreLeadingWhiteSpace", False
-        ).option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8").csv(path)
+        write_report_csv(df, path, partition_by=cols)
     else:
-        writer.parquet(path)
+        df.hint("rebalance", *cols).write.partitionBy(*cols).parquet(path)
 
 
 def _report_counts(spark: SparkSession, report: str, path: str, fmt: str, found: DataFrame) -> DataFrame:
