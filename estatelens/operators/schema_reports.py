@@ -24,22 +24,31 @@ def _tables(scoped: DataFrame) -> DataFrame:
     return scoped.filter(type_code("type") == "U")
 
 
-def _base_partitions(indexes: DataFrame) -> DataFrame:
-    """Partitions of each table's heap or clustered index (index_id 0 or 1)."""
-    return indexes.filter(F.col("index_id").isin(0, 1)).select(
+def _base_partitions(indexes: DataFrame, per_table: bool = False) -> DataFrame:
+    """Partitions of each table's heap or clustered index (index_id 0 or 1).
+
+    With ``per_table`` the rows are summed per table first (one row per
+    table, partition_number NULL) instead of repeating the table per partition.
+    """
+    parts = indexes.filter(F.col("index_id").isin(0, 1)).select(
         *OBJ_KEYS, F.explode("partitions").alias("part")
     ).select(
         *OBJ_KEYS,
         F.col("part.partition_number").alias("partition_number"),
         F.col("part.rows").alias("row_count"),
     )
+    if per_table:
+        parts = parts.groupBy(*OBJ_KEYS).agg(
+            F.lit(None).cast("int").alias("partition_number"), F.sum("row_count").alias("row_count")
+        )
+    return parts
 
 
-def tables_without_pk(scoped: DataFrame, indexes: DataFrame) -> DataFrame:
-    """User tables with no primary key, one row per base partition."""
+def tables_without_pk(scoped: DataFrame, indexes: DataFrame, per_table: bool = False) -> DataFrame:
+    """User tables with no primary key, one row per base partition (or per table)."""
     keyed = indexes.filter(F.col("is_primary_key")).select(*OBJ_KEYS)
     no_pk = _tables(scoped).join(keyed, OBJ_KEYS, "left_anti")
-    return no_pk.join(_base_partitions(indexes), OBJ_KEYS, "left").select(
+    return no_pk.join(_base_partitions(indexes, per_table), OBJ_KEYS, "left").select(
         *OBJ_KEYS,
         F.col("schema_name").alias("schema"),
         F.col("name").alias("table_name"),
@@ -50,12 +59,13 @@ def tables_without_pk(scoped: DataFrame, indexes: DataFrame) -> DataFrame:
 
 
 def data_dictionary(
-    scoped: DataFrame, objects: DataFrame, columns: DataFrame, indexes: DataFrame
+    scoped: DataFrame, objects: DataFrame, columns: DataFrame, indexes: DataFrame, per_table: bool = False
 ) -> DataFrame:
     """Every column of every in-scope table, with default, description and rows.
 
     A partitioned table repeats its columns once per base partition, as the
     catalog report always has; a table without base partitions keeps one row.
+    ``per_table`` sums the partitions first, giving one row per column.
     """
     tables = _tables(scoped).select(
         *OBJ_KEYS,
@@ -78,7 +88,7 @@ def data_dictionary(
     )
     cols = columns.join(tables.drop("properties"), OBJ_KEYS, "inner")
     return (
-        cols.join(_base_partitions(indexes), OBJ_KEYS, "left")
+        cols.join(_base_partitions(indexes, per_table), OBJ_KEYS, "left")
         .join(defaults, [*DB_KEYS, "default_object_id"], "left")
         .join(descriptions, [*OBJ_KEYS, "column_id"], "left")
         .select(

@@ -100,3 +100,21 @@ def test_output_paths_replace_unsafe_characters(spark, sf_small):
         expected = 1 + (r["database_id"] is not None) + (r["schema_name"] is not None)
         assert len(parts) == expected
         assert not any(c in r["relative_path"] for c in '\\:*?"<>|')
+
+
+def test_per_table_variants_give_one_row_per_table_and_column(spark, sf_mid):
+    from estatelens.operators import schema_reports as sr
+    from estatelens.operators import scope
+    from estatelens.sources.tables import Estate
+
+    est = Estate(spark, sf_mid)
+    found = scope.discover_schemas(est.sql_databases, est.sql_objects)
+    scoped = scope.in_scope(est.sql_objects, found)
+    per_part = sr.tables_without_pk(scoped, est.sql_indexes)
+    per_table = sr.tables_without_pk(scoped, est.sql_indexes, per_table=True)
+    keys = ["server_id", "database_id", "object_id"]
+    assert per_table.count() == per_part.select(*keys).distinct().count()
+    want = {tuple(r[:3]): r[3] for r in per_part.groupBy(*keys).agg(F.sum("row_count")).collect()}
+    assert {tuple(r[k] for k in keys): r["row_count"] for r in per_table.collect()} == want
+    dd = sr.data_dictionary(scoped, est.sql_objects, est.sql_columns, est.sql_indexes, per_table=True)
+    assert dd.count() == dd.select(*keys, "column_id").distinct().count()
