@@ -211,3 +211,34 @@ def execution_status_daily(current: DataFrame) -> DataFrame:
             F.count_if(F.col("end_time").isNull()).alias("open"),
         )
     )
+
+
+DAILY_COLUMNS = (
+    "server_id bigint, folder_name string, project_name string, package_name string, day date, "
+    "runs bigint, succeeded bigint, failed bigint, open bigint"
+)
+_COUNTS = ["runs", "succeeded", "failed", "open"]
+
+
+def daily_contributions(current: DataFrame, sign: int) -> DataFrame:
+    """Each execution's contribution (times ``sign``) to its package-day counts."""
+    one = F.lit(sign).cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    return with_package_key(current).select(
+        *PACKAGE_KEYS,
+        utc_day(F.col("start_time")).alias("day"),
+        one.alias("runs"),
+        F.when(F.col("status") == STATUS_SUCCEEDED, one).otherwise(zero).alias("succeeded"),
+        F.when(F.col("status") == STATUS_FAILED, one).otherwise(zero).alias("failed"),
+        F.when(F.col("end_time").isNull(), one).otherwise(zero).alias("open"),
+    )
+
+
+def fold_daily(daily: DataFrame | None, deltas: DataFrame) -> DataFrame:
+    """Add signed deltas to the daily table; package-days left with no runs disappear."""
+    rows = deltas if daily is None else daily.select(*deltas.columns).unionByName(deltas)
+    return (
+        rows.groupBy(*PACKAGE_KEYS, "day")
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in _COUNTS])
+        .filter(F.col("runs") != 0)
+    )

@@ -37,7 +37,7 @@ def read_stream_like(spark: SparkSession, source_dir: str, name: str) -> DataFra
 
 
 # Layout of the tables and state these jobs keep; a new layout starts from new folders.
-STATE_LAYOUT = "layout-2"
+STATE_LAYOUT = "layout-3"
 
 
 def job_paths(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
@@ -117,20 +117,52 @@ def _state(root: str, batch_id: int) -> str:
     return f"{root}/state/batch={batch_id}"
 
 
+def _daily(root: str, batch_id: int) -> str:
+    return f"{root}/daily/batch={batch_id}"
+
+
+def _state_rows(state: DataFrame) -> DataFrame:
+    return state.select("server_id", "execution_id", *[F.col(f"r.{c}").alias(c) for c in _STATE_COLUMNS])
+
+
+def daily_deltas(previous: DataFrame | None, merged: DataFrame, batch: DataFrame) -> DataFrame:
+    """Signed changes to the daily package counts caused by one batch.
+
+    Only executions present in the batch can change: their previous version
+    is taken out (-1) and their merged version put in (+1), so a late or
+    re-landed row moves counts only on the days it touches.
+    """
+    from estatelens.operators.executions import daily_contributions
+
+    touched = batch.select("server_id", "execution_id").distinct()
+    now = daily_contributions(_state_rows(merged).join(touched, ["server_id", "execution_id"], "left_semi"), 1)
+    if previous is None:
+        return now
+    before = daily_contributions(_state_rows(previous).join(touched, ["server_id", "execution_id"], "left_semi"), -1)
+    return now.unionByName(before)
+
+
 def merge_stream(stream: DataFrame, root: str, checkpoint: str) -> int | None:
     """Run the merge stream; return the id of the last committed batch (or None).
 
     Batch k merges the committed state of batch k-1 with its rows and writes
-    the result once as the state of batch k (``write_once``), then records k
-    in the batch log.  A replayed batch finds its committed state and writes
+    the result once as the state of batch k (``write_once``), together with
+    the daily package counts updated by that batch's deltas, then records k
+    in the batch log.  A replayed batch finds its committed pieces and writes
     nothing, so replays and restarts are idempotent and nothing is deleted.
     """
+    from estatelens.operators.executions import fold_daily
+
     spark = stream.sparkSession
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        previous = committed(spark, _state(root, batch_id - 1)) if batch_id > 0 else None
-        state = spark.read.parquet(previous) if previous else None
-        write_once(merge_executions(state, batch), _state(root, batch_id))
+        previous_path = committed(spark, _state(root, batch_id - 1)) if batch_id > 0 else None
+        previous = spark.read.parquet(previous_path) if previous_path else None
+        state_path = write_once(merge_executions(previous, batch), _state(root, batch_id))
+        merged = spark.read.parquet(state_path)
+        daily_path = committed(spark, _daily(root, batch_id - 1)) if batch_id > 0 else None
+        daily = spark.read.parquet(daily_path) if daily_path else None
+        write_once(fold_daily(daily, daily_deltas(previous, merged, batch)), _daily(root, batch_id))
         spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(f"{root}/batches")
 
     query = (
@@ -180,9 +212,21 @@ def execution_history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return current
 
 
+def current_daily(spark: SparkSession, root: str) -> DataFrame | None:
+    """The daily package counts as of the last committed batch."""
+    last = _last_commit(spark, root)
+    if last is None:
+        return None
+    return spark.read.parquet(committed(spark, _daily(root, last)))
+
+
 def execution_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily outcomes per package from the merged execution stream."""
-    from estatelens.operators.executions import execution_status_daily as daily
+    """Daily outcomes per package, kept up to date batch by batch from the execution stream."""
+    from estatelens.operators.executions import DAILY_COLUMNS
 
-    merged = execution_history_merge(spark, source_dir)
-    return daily(merged)
+    root, checkpoint = job_paths(spark, "execution_history_merge", source_dir)
+    merge_stream(read_stream(spark, source_dir, "etl_executions"), root, checkpoint)
+    daily = current_daily(spark, root)
+    if daily is None:
+        return spark.createDataFrame([], DAILY_COLUMNS)
+    return daily
