@@ -10,6 +10,7 @@ checkpoint folder.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -204,11 +205,15 @@ def run_reports(
     databases: str | None = None,
     schemas: str | None = None,
     fmt: str = "parquet",
+    parallel: int = 8,
 ) -> tuple[DataFrame, list[tuple]]:
     """Write every catalog report and return (audit per report and scope, outcomes).
 
     ``outcomes`` has one (report, status, error, seconds, path) tuple per
     report; a failing report is recorded there and does not stop the others.
+    Up to ``parallel`` reports are written at once: each is its own Spark
+    job, and concurrent jobs keep the executors busy while small reports
+    finish.
     """
     est.materialize(
         "sql_instances", "sql_databases", "sql_objects", "sql_columns", "sql_indexes",
@@ -218,20 +223,21 @@ def run_reports(
     servers = est.sql_instances.select("server_id")
     db_scopes = dbs.select("server_id", "database_id")
     schema_scopes = found.select("server_id", "database_id", "schema_name")
-    audits = []
-    outcomes = []
-    for name, df in reports.items():
+    def write(name: str, df: DataFrame) -> tuple:
         path = f"{out}/{name}"
         started = time.time()
         try:
             if fmt == "csv":
                 df = redact_text(df, keep=set(_scope_columns(name)))
             _write_report(df, path, name, fmt)
-            counts = _report_counts(spark, name, path, fmt, found)
-            status, error = "OK", None
+            return name, "OK", None, time.time() - started, path
         except Exception as exc:  # a failed report is recorded, the run goes on
-            counts, status, error = None, "ERROR", str(exc)
-        outcomes.append((name, status, error, time.time() - started, path))
+            return name, "ERROR", str(exc), time.time() - started, path
+
+    outcomes = run_concurrently([lambda n=name, d=df: write(n, d) for name, df in reports.items()], parallel)
+    audits = []
+    for name, status, _, _, path in outcomes:
+        counts = _report_counts(spark, name, path, fmt, found) if status == "OK" else None
         if name in SERVER_REPORTS:
             scopes = servers.withColumn("database_id", F.lit(None).cast("int")).withColumn(
                 "schema_name", F.lit(None).cast("string")
@@ -264,6 +270,14 @@ def run_reports(
     return result, outcomes
 
 
+def run_concurrently(tasks: list, parallel: int = 8) -> list:
+    """Run independent Spark actions from a pool of driver threads; results in task order."""
+    if parallel <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def estate_metadata_run(
     spark: SparkSession, source_dir: str, databases: str | None = None, schemas: str | None = None
 ) -> DataFrame:
@@ -452,14 +466,23 @@ def package_mining_run(spark: SparkSession, source_dir: str) -> DataFrame:
     work = fresh_work_path(spark, "mining")
     files = Estate(spark, source_dir).package_files
     artifacts, packages, nodes, findings = mine(spark, files, work)
-    for name, df in findings.items():
-        df.hint("rebalance", "server_id").write.partitionBy("server_id").parquet(
-            f"{work}/findings/{name}"
+    writes = [
+        lambda n=name, d=df: d.hint("rebalance", "server_id").write.partitionBy("server_id").parquet(
+            f"{work}/findings/{n}"
+        )
+        for name, df in findings.items()
+    ]
+    writes.append(
+        lambda: render_reports(nodes, findings).hint("rebalance", "server_id", "report").write.partitionBy(
+            "server_id", "report"
+        ).parquet(f"{work}/reports")
+    )
+    writes.append(
+        lambda: redacted_artifacts(artifacts).hint("rebalance", "origin").write.partitionBy("origin").parquet(
+            f"{work}/artifacts"
         )
-    render_reports(nodes, findings).hint("rebalance", "server_id", "report").write.partitionBy(
-        "server_id", "report"
-    ).parquet(f"{work}/reports")
-    redacted_artifacts(artifacts).hint("rebalance", "origin").write.partitionBy("origin").parquet(f"{work}/artifacts")
+    )
+    run_concurrently(writes)
     return mining_summary(packages, nodes, findings)
 
 
@@ -608,18 +631,25 @@ def etl_export_run(spark: SparkSession, source_dir: str) -> DataFrame:
         "shell_job_steps": jobs.shell_job_steps(est.agent_job_steps),
         "job_package_paths": jobs.job_package_paths(est.agent_job_steps),
     }
-    for name, df in catalog_reports.items():
-        redact_text(df, keep={"server_id"}).hint("rebalance", "server_id").write.partitionBy(
+    writes = [
+        lambda n=name, d=df: redact_text(d, keep={"server_id"}).hint("rebalance", "server_id").write.partitionBy(
             "server_id"
-        ).parquet(
-            f"{work}/reports/{name}"
-        )
+        ).parquet(f"{work}/reports/{n}")
+        for name, df in catalog_reports.items()
+    ]
     artifacts, packages, nodes, findings = mine(spark, est.package_files, work)
-    for name, df in findings.items():
-        df.hint("rebalance", "server_id").write.partitionBy("server_id").parquet(
-            f"{work}/findings/{name}"
+    writes += [
+        lambda n=name, d=df: d.hint("rebalance", "server_id").write.partitionBy("server_id").parquet(
+            f"{work}/findings/{n}"
+        )
+        for name, df in findings.items()
+    ]
+    writes.append(
+        lambda: redacted_artifacts(artifacts).hint("rebalance", "origin").write.partitionBy("origin").parquet(
+            f"{work}/artifacts"
         )
-    redacted_artifacts(artifacts).hint("rebalance", "origin").write.partitionBy("origin").parquet(f"{work}/artifacts")
+    )
+    run_concurrently(writes)
     mined = mining_summary(packages, nodes, findings).groupBy("server_id").agg(
         F.count(F.lit(1)).alias("package_files"),
         F.count_if("parsed").alias("parsed_packages"),
