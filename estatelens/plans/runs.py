@@ -172,12 +172,20 @@ def _write_report(df: DataFrame, path: str, report: str, fmt: str) -> None:
         df.hint("rebalance", *cols).write.partitionBy(*cols).parquet(path)
 
 
-def _report_counts(spark: SparkSession, report: str, path: str, fmt: str, found: DataFrame) -> DataFrame:
-    """Rows per scope of a written report."""
+def _report_counts(
+    spark: SparkSession, report: str, path: str, fmt: str, found: DataFrame, schema
+) -> DataFrame:
+    """Rows per scope of a written report, read back with the report's schema.
+
+    An empty report writes no data files; reading with the known schema
+    makes it an empty table rather than an error.
+    """
     if fmt == "csv":
-        written = spark.read.option("header", True).option("multiLine", True).csv(path)
+        written = spark.read.schema(schema).option("header", True).option("multiLine", True).option(
+            "escape", '"'
+        ).csv(path)
     else:
-        written = spark.read.parquet(path)
+        written = spark.read.schema(schema).parquet(path)
     if report in SERVER_REPORTS:
         return written.groupBy(F.col("server_id").cast("bigint").alias("server_id")).agg(
             F.count(F.lit(1)).alias("rows")
@@ -237,7 +245,8 @@ def run_reports(
     outcomes = run_concurrently([lambda n=name, d=df: write(n, d) for name, df in reports.items()], parallel)
     audits = []
     for name, status, _, _, path in outcomes:
-        counts = _report_counts(spark, name, path, fmt, found) if status == "OK" else None
+        schema = reports[name].schema
+        counts = _report_counts(spark, name, path, fmt, found, schema) if status == "OK" else None
         if name in SERVER_REPORTS:
             scopes = servers.withColumn("database_id", F.lit(None).cast("int")).withColumn(
                 "schema_name", F.lit(None).cast("string")

@@ -30,6 +30,12 @@ def test_metadata_run_counts_every_scope(spark, sf_small):
         assert total == JOBS[report](spark, sf_small).count(), report
     bad = audit.filter((F.col("status") == "OK") != (F.col("rows") > 0)).count()
     assert bad == 0
+    assert audit.filter(F.col("status") == "ERROR").count() == 0
+    csv = JOBS["report_csv_export"](spark, sf_small)
+    key = ["report", "server_id", "database_id", "schema_name"]
+    assert sorted(tuple(r) for r in csv.select(*key, "rows").collect()) == sorted(
+        tuple(r) for r in audit.select(*key, "rows").collect()
+    )
 
 
 def test_ingest_counts_and_rerun(spark, odd_dir):
