@@ -1,10 +1,8 @@
 WITH latest AS (
-  SELECT server_id, execution_id, arg_max(folder_name, landed_at) AS folder_name,
-    arg_max(project_name, landed_at) AS project_name, arg_max(package_name, landed_at) AS package_name,
-    arg_max(status, landed_at) AS status, arg_max(start_time, landed_at) AS start_time,
-    arg_max(end_time, landed_at) AS end_time, arg_max(executed_as_name, landed_at) AS executed_as_name,
-    max(landed_at) AS landed_at
-  FROM etl_executions GROUP BY server_id, execution_id
+  SELECT server_id, execution_id, folder_name, project_name, package_name, status, start_time, end_time,
+    executed_as_name, landed_at
+  FROM etl_executions
+  QUALIFY row_number() OVER (PARTITION BY server_id, execution_id ORDER BY landed_at DESC) = 1
 ),
 r AS (
   SELECT server_id, lower(folder_name) AS folder_name, lower(project_name) AS project_name,

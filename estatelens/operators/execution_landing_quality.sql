@@ -4,8 +4,9 @@ WITH v AS (
 ),
 e AS (
   SELECT server_id, execution_id, sum(n) AS rows_, count(*) AS versions, max(landed_at) AS last_landed,
-    arg_max(start_time, landed_at) AS start_time, arg_max(end_time, landed_at) AS end_time
-  FROM v GROUP BY ALL
+    max(start_time) FILTER (WHERE is_last) AS start_time, max(end_time) FILTER (WHERE is_last) AS end_time
+  FROM (SELECT *, landed_at = max(landed_at) OVER (PARTITION BY server_id, execution_id) AS is_last FROM v)
+  GROUP BY ALL
 )
 SELECT server_id, CAST(sum(rows_) AS BIGINT) AS "rows", count(*) AS executions,
   CAST(sum(rows_) - sum(versions) AS BIGINT) AS exact_repeats, CAST(sum(versions) - count(*) AS BIGINT) AS superseded,
