@@ -28,8 +28,6 @@ from estatelens.session import fresh_work_path, write_once
 from estatelens.sources import artifacts as art
 from estatelens.sources.tables import CATALOG_TABLES, Estate, read_raw
 
-AUDIT_SCHEMA = "report string, server_id bigint, database_id int, schema_name string, rows bigint, status string"
-
 # Column of each schema report that names the schema a row belongs to.
 SCHEMA_REPORT_COLUMN = {
     "data_dictionary": "schema",
@@ -54,7 +52,7 @@ DATABASE_REPORTS = ["db_principals", "role_members", "db_permissions", "object_s
 # Landing ----------------------------------------------------------------------
 
 
-def _bad_row(table: str, servers: DataFrame):
+def _bad_row(table: str):
     """Reason a landed row is quarantined, NULL for a good row."""
     server_missing = F.col("_known").isNull()
     if table == "sql_instances":
@@ -83,7 +81,7 @@ def land_catalog(spark: SparkSession, source_dir: str, target: str) -> DataFrame
     counts = []
     for table in CATALOG_TABLES:
         raw = read_raw(spark, source_dir, table)
-        checked = raw.join(servers, "server_id", "left").withColumn("_reason", _bad_row(table, servers))
+        checked = raw.join(servers, "server_id", "left").withColumn("_reason", _bad_row(table))
         good = checked.filter(F.col("_reason").isNull()).drop("_reason", "_known").distinct()
         bad = checked.filter(F.col("_reason").isNotNull()).drop("_known")
         landed = write_once(good, f"{target}/landed/{table}", partition_by=["server_id"])
