@@ -137,11 +137,14 @@ def package_connections(nodes: DataFrame) -> DataFrame:
             ),
         )
     )
+    # One hash partitioning by package serves both the per-manager aggregate
+    # and the per-package window, so the exploded rows are shuffled once.
     rows = (
         parsed_nodes(nodes)
         .filter(is_cm | (F.size("cm_scopes") > 0))
         .select(*KEYS, F.explode(F.concat(own, below)).alias("c"))
         .select(*KEYS, "c.*")
+        .repartition(*KEYS)
     )
 
     def first_ending(suffix: str) -> Column:
@@ -279,11 +282,13 @@ def package_scripts(nodes: DataFrame) -> DataFrame:
             ),
         ),
     ).otherwise(F.array().cast(f"array<{entry}>"))
+    # One hash partitioning by package serves every window below.
     rows = (
         parsed_nodes(nodes)
         .filter(is_container | is_file)
         .select(*KEYS, F.explode(F.concat(own, emitted)).alias("e"))
         .select(*KEYS, "e.*")
+        .repartition(*KEYS)
         .withColumn("_cname", F.max("cname").over(Window.partitionBy(*KEYS, "container")))
         .filter(F.col("file_node").isNotNull())
     )
