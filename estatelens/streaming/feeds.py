@@ -77,6 +77,41 @@ def package_file_scan_stream(files: DataFrame, sink: str, checkpoint: str) -> Da
     return run_append(scan_decode(listing), sink, checkpoint)
 
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def folder_stream(spark: SparkSession, root: str, server_id: int, origin: str = "filesystem") -> DataFrame:
+    """Files arriving under ``root`` as a stream of ``package_files`` rows."""
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .load(root)
+    )
+    return files.select(
+        F.lit(server_id).cast("bigint").alias("server_id"),
+        F.lit(origin).alias("origin"),
+        "path",
+        F.lit(None).cast("string").alias("folder"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_time"),
+        "content",
+    )
+
+
+def scan_folder_incrementally(
+    spark: SparkSession, root: str, server_id: int, sink: str, checkpoint: str, origin: str = "filesystem"
+) -> DataFrame:
+    """Decode the package files that arrived under ``root`` since the last run.
+
+    Each run picks up only new files (the file source remembers what it has
+    listed in the checkpoint) and appends their artifacts to ``sink``; the
+    whole table is returned.
+    """
+    return package_file_scan_stream(folder_stream(spark, root, server_id, origin), sink, checkpoint)
+
+
 def package_file_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scanned package and configuration files as decoded artifacts, incrementally."""
     sink, checkpoint = job_paths(spark, "package_file_scan", source_dir)
