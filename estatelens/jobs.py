@@ -36,7 +36,7 @@ JOBS = {
                 "legacy_package_paths", "job_steps", "ssis_job_steps", "tsql_job_steps",
                 "shell_job_steps", "job_package_paths", "search_roots", "package_failure_rates",
                 "package_duration_percentiles", "executor_distinct_counts", "long_running_executions",
-                "execution_landing_quality", "execution_daily_trend", "busiest_packages",
+                "execution_landing_quality", "execution_daily_trend", "busiest_packages", "package_execution_coverage",
                 "project_archive_unpack", "legacy_package_decode", "package_nodes",
                 "package_connections", "package_sql_tasks", "package_sql_sources",
                 "package_cdata_sql", "package_scripts", "package_dataflows",

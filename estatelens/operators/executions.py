@@ -242,3 +242,43 @@ def fold_daily(daily: DataFrame | None, deltas: DataFrame) -> DataFrame:
         .agg(*[F.sum(c).cast("bigint").alias(c) for c in _COUNTS])
         .filter(F.col("runs") != 0)
     )
+
+
+def package_execution_coverage(inventory: DataFrame, executions: DataFrame) -> DataFrame:
+    """Every deployed package with its runs in the feed, 0 when it never ran.
+
+    Executions are reduced per package first (a partial aggregate), then
+    joined to the inventory by server and lower-case folder, project and
+    package name, so a package that runs constantly costs one row in the join.
+    """
+    runs = (
+        with_package_key(latest_executions(executions))
+        .groupBy(*PACKAGE_KEYS)
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.max("start_time").alias("last_start"),
+            F.max(F.when(F.col("status") == STATUS_FAILED, F.col("start_time"))).alias("last_failure"),
+        )
+    )
+    deployed = inventory.select(
+        "server_id",
+        "project_id",
+        F.col("folder_name").alias("_folder"),
+        F.col("project_name").alias("_project"),
+        F.col("package_name").alias("_package"),
+        "last_deployed_time",
+        F.lower("folder_name").alias("folder_name"),
+        F.lower("project_name").alias("project_name"),
+        F.lower("package_name").alias("package_name"),
+    )
+    return deployed.join(runs, PACKAGE_KEYS, "left").select(
+        "server_id",
+        "project_id",
+        F.col("_folder").alias("folder_name"),
+        F.col("_project").alias("project_name"),
+        F.col("_package").alias("package_name"),
+        "last_deployed_time",
+        F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"),
+        "last_start",
+        "last_failure",
+    )

@@ -131,6 +131,12 @@ def busiest_packages(spark: SparkSession, source_dir: str) -> DataFrame:
     return executions.busiest_packages(Estate(spark, source_dir).etl_executions)
 
 
+def package_execution_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every deployed package with its number of runs, last start and last failure."""
+    est = Estate(spark, source_dir)
+    return executions.package_execution_coverage(etl.package_inventory(est.ssis_projects), est.etl_executions)
+
+
 # Package artifacts and mining ------------------------------------------------
 
 
