@@ -162,10 +162,31 @@ class Estate:
     spark: SparkSession
     source_dir: str
     _cache: dict[str, DataFrame] = field(default_factory=dict)
+    landing: str | None = None
+
+    @classmethod
+    def landed(cls, spark: SparkSession, landing: str, source_dir: str) -> "Estate":
+        """An estate whose catalog tables come from a landing folder.
+
+        Tables landed by ``catalog_snapshot_ingest`` are already validated
+        and de-duplicated, so they are read as they are: filters reach the
+        scan and no de-duplicating shuffle runs.  Other tables still come
+        from ``source_dir``.
+        """
+        return cls(spark, source_dir, landing=landing)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = load(self.spark, self.source_dir, name)
+            if self.landing is not None and name in CATALOG_TABLES:
+                from estatelens.session import committed
+
+                path = committed(self.spark, f"{self.landing}/landed/{name}")
+                if path is None:
+                    raise FileNotFoundError(f"{name} has not been landed under {self.landing}")
+                columns = [f.name for f in schema_of(name).fields]
+                self._cache[name] = self.spark.read.schema(schema_of(name)).parquet(path).select(*columns)
+            else:
+                self._cache[name] = load(self.spark, self.source_dir, name)
         return self._cache[name]
 
     def materialize(self, *names: str) -> "Estate":
@@ -181,7 +202,7 @@ class Estate:
         return self
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "source_dir"):
+        if name.startswith("_") or name in ("spark", "source_dir", "landing"):
             raise AttributeError(name)
         if name in SCHEMAS or name in KEYS:
             return self.table(name)

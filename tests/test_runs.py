@@ -124,3 +124,17 @@ def test_per_table_variants_give_one_row_per_table_and_column(spark, sf_mid):
     assert {tuple(r[k] for k in keys): r["row_count"] for r in per_table.collect()} == want
     dd = sr.data_dictionary(scoped, est.sql_objects, est.sql_columns, est.sql_indexes, per_table=True)
     assert dd.count() == dd.select(*keys, "column_id").distinct().count()
+
+
+def test_reports_over_landed_tables_equal_reports_over_the_snapshot(spark, odd_dir):
+    import tempfile
+
+    from estatelens.sources.tables import Estate
+    from tests.compare import normalized
+
+    target = tempfile.mkdtemp(prefix="landing-")
+    runs.land_catalog(spark, odd_dir, target).collect()
+    landed, _, _ = runs.metadata_reports(Estate.landed(spark, target, odd_dir))
+    direct, _, _ = runs.metadata_reports(Estate(spark, odd_dir))
+    for name in ["tables_without_pk", "data_dictionary", "object_summary", "db_permissions", "dependencies"]:
+        assert normalized(landed[name].collect()) == normalized(direct[name].collect()), name
