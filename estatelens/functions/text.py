@@ -10,7 +10,7 @@ described as free of secrets.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -85,3 +85,16 @@ def extension(path: Column | str) -> Column:
     """Lower-case text after the last dot of the file name, NULL without one."""
     name = last_segment(path)
     return F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1)))
+
+
+def redact_text(df: DataFrame, keep: set[str] | None = None) -> DataFrame:
+    """Apply the redaction patterns to every text column except ``keep``."""
+    keep = keep or set()
+    return df.select(
+        *[
+            redact(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType) and f.name not in keep
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 
-from estatelens.plans import catalog, estate, etl, runs
+from estatelens.plans import catalog, estate, etl, landing, metadata, mining
 from estatelens.streaming import feeds
 
 JOBS = {
@@ -50,13 +50,14 @@ JOBS = {
                 "job_package_coverage", "package_connection_targets", "code_search", "redact_secrets",
             ],
         ),
+        (landing, ["catalog_snapshot_ingest"]),
         (
-            runs,
-            [
-                "catalog_snapshot_ingest", "estate_metadata_run", "etl_export_run", "package_mining_run",
-                "report_csv_export", "report_output_paths", "output_summary", "artifact_summary",
-                "extract_audit", "package_reports", "store_redacted_artifacts",
-            ],
+            metadata,
+            ["estate_metadata_run", "report_csv_export", "report_output_paths", "output_summary", "extract_audit"],
+        ),
+        (
+            mining,
+            ["etl_export_run", "package_mining_run", "artifact_summary", "package_reports", "store_redacted_artifacts"],
         ),
         (feeds, ["package_file_scan", "execution_history_merge", "execution_status_daily"]),
     ]

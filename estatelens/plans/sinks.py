@@ -57,6 +57,6 @@ def write_delimited(
 
 
 def write_text_reports(lines: DataFrame, path: str) -> None:
-    """Rendered report lines (see ``runs.render_reports``) as text files per server and report."""
+    """Rendered report lines (see ``mining.render_reports``) as text files per server and report."""
     ordered = _arranged(lines, ["origin", "path", "line_no"], ["server_id", "report"])
     ordered.select("server_id", "report", "line").write.partitionBy("server_id", "report").text(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from estatelens.operators import executions as ex
-from estatelens.plans import runs
+from estatelens.plans import landing, metadata
 from estatelens.sources.tables import KEYS, SCHEMAS, Estate
 from tests.compare import normalized
 
@@ -20,11 +20,11 @@ def _only_server(spark, source_dir: str, server_id: int) -> Estate:
 
 
 def test_each_server_alone_gives_its_own_rows(spark, sf_small):
-    whole, _, _ = runs.metadata_reports(Estate(spark, sf_small))
+    whole, _, _ = metadata.metadata_reports(Estate(spark, sf_small))
     servers = [r["server_id"] for r in Estate(spark, sf_small).sql_instances.collect()]
     assert len(servers) > 1
     for server in servers:
-        alone, _, _ = runs.metadata_reports(_only_server(spark, sf_small, server))
+        alone, _, _ = metadata.metadata_reports(_only_server(spark, sf_small, server))
         for name in REPORTS:
             mine = whole[name].filter(F.col("server_id") == server)
             assert normalized(alone[name].collect()) == normalized(mine.collect()), (name, server)
@@ -32,7 +32,7 @@ def test_each_server_alone_gives_its_own_rows(spark, sf_small):
 
 def test_results_do_not_depend_on_shuffle_partitions(spark, sf_small):
     def snapshot():
-        reports, _, _ = runs.metadata_reports(Estate(spark, sf_small))
+        reports, _, _ = metadata.metadata_reports(Estate(spark, sf_small))
         rows = {name: normalized(reports[name].collect()) for name in REPORTS}
         feed = Estate(spark, sf_small).etl_executions
         rows["busiest_packages"] = normalized(ex.busiest_packages(feed).collect())

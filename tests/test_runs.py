@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from estatelens.jobs import JOBS
-from estatelens.plans import runs
+from estatelens.plans import landing, metadata
 from estatelens.sources.tables import CATALOG_TABLES, read_raw
 
 
@@ -19,9 +19,9 @@ def test_metadata_run_counts_every_scope(spark, sf_small):
     per_report = Counter(r["report"] for r in audit.select("report").collect())
     assert len(per_report) == 24
     for report, n in per_report.items():
-        if report in runs.SERVER_REPORTS:
+        if report in metadata.SERVER_REPORTS:
             assert n == servers, report
-        elif report in runs.DATABASE_REPORTS:
+        elif report in metadata.DATABASE_REPORTS:
             assert n == databases, report
         else:
             assert n == schemas, report
@@ -133,8 +133,8 @@ def test_reports_over_landed_tables_equal_reports_over_the_snapshot(spark, odd_d
     from tests.compare import normalized
 
     target = tempfile.mkdtemp(prefix="landing-")
-    runs.land_catalog(spark, odd_dir, target).collect()
-    landed, _, _ = runs.metadata_reports(Estate.landed(spark, target, odd_dir))
-    direct, _, _ = runs.metadata_reports(Estate(spark, odd_dir))
+    landing.land_catalog(spark, odd_dir, target).collect()
+    landed, _, _ = metadata.metadata_reports(Estate.landed(spark, target, odd_dir))
+    direct, _, _ = metadata.metadata_reports(Estate(spark, odd_dir))
     for name in ["tables_without_pk", "data_dictionary", "object_summary", "db_permissions", "dependencies"]:
         assert normalized(landed[name].collect()) == normalized(direct[name].collect()), name
