@@ -135,7 +135,9 @@ def merge_executions(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge landed execution rows into the keyed current-state table.
 
     The newest landed_at wins whatever the arrival order; ``seen`` keeps the
-    distinct landed_at values, so repeated deliveries are counted once.
+    distinct landed_at values, so repeated deliveries are counted once.  Only
+    executions present in the batch are re-aggregated: the rest of the state
+    is carried over by an anti join on the batch's keys.
     """
     incoming = batch.select(
         "server_id",
@@ -143,9 +145,14 @@ def merge_executions(state: DataFrame | None, batch: DataFrame) -> DataFrame:
         F.struct(*_STATE_COLUMNS).alias("r"),
         F.array(F.col("landed_at")).alias("seen"),
     )
-    if state is not None:
-        incoming = incoming.unionByName(state.select("server_id", "execution_id", "r", "seen"))
-    return _reduce_versions(incoming)
+    if state is None:
+        return _reduce_versions(incoming)
+    keys = ["server_id", "execution_id"]
+    touched = batch.select(*keys).distinct()
+    current = state.select(*keys, "r", "seen")
+    untouched = current.join(touched, keys, "left_anti")
+    changed = _reduce_versions(incoming.unionByName(current.join(touched, keys, "left_semi")))
+    return untouched.unionByName(changed.select(*keys, "r", "seen"))
 
 
 def _state(root: str, batch_id: int) -> str:
