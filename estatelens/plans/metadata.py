@@ -146,6 +146,7 @@ def run_reports(
 
     ``outcomes`` has one (report, status, error, seconds, path) tuple per
     report; a failing report is recorded there and does not stop the others.
+    Free text is redacted before it is written, in either format.
     Up to ``parallel`` reports are written at once: each is its own Spark
     job, and concurrent jobs keep the executors busy while small reports
     finish.
@@ -162,9 +163,7 @@ def run_reports(
         path = f"{out}/{name}"
         started = time.time()
         try:
-            if fmt == "csv":
-                df = redact_text(df, keep=set(_scope_columns(name)))
-            _write_report(df, path, name, fmt)
+            _write_report(redact_text(df, keep=set(_scope_columns(name))), path, name, fmt)
             return name, "OK", None, time.time() - started, path
         except Exception as exc:  # a failed report is recorded, the run goes on
             return name, "ERROR", str(exc), time.time() - started, path

@@ -1,13 +1,15 @@
 """Package mining and the ETL export run.
 
-Artifacts are decoded, packages are shredded once into a node table written
-under the run's folder, and every finding, rendered report and redacted copy
-is written from there.  Writes run concurrently; one bad file never stops
-the others.
+Artifacts are decoded and packages are shredded once into a node table kept
+inside Spark (never written: it holds raw attribute values).  The redacted
+findings, parse errors and package keys are written under the run's folder,
+and every summary and rendered report is computed from those.  Writes run
+concurrently; one bad file never stops the others.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,67 +24,89 @@ from estatelens.sources.tables import Estate
 KEYS = ["server_id", "origin", "path"]
 
 
-def mine(spark: SparkSession, package_files: DataFrame, work: str):
-    """Artifacts, the node table (materialized once) and every finding."""
+FINDINGS = ["connections", "sql_tasks", "sql_sources", "cdata_sql", "scripts", "dataflow_components"]
+
+
+def mine(spark: SparkSession, package_files: DataFrame, work: str, parallel: int = 8) -> dict[str, DataFrame]:
+    """Parse every package once and write what mining keeps; return the written tables.
+
+    The node table holds raw attribute values (connection strings with their
+    passwords), so it is only persisted inside Spark while the findings are
+    computed and is never written: what lands under ``work`` is the redacted
+    findings, the parse errors (keys and messages) and the package keys.
+    """
     unpacked = art.unpack_archives(package_files)
     artifacts = art.artifacts(package_files, unpacked)
     packages = artifacts.filter(F.col("is_package"))
-    pk.shred_packages(packages).write.parquet(f"{work}/nodes")
-    nodes = spark.read.parquet(f"{work}/nodes")
-    findings = {
-        "connections": pk.package_connections(nodes),
-        "sql_tasks": pk.package_sql_tasks(nodes),
-        "sql_sources": pk.package_sql_sources(nodes),
-        "cdata_sql": pk.package_cdata_sql(packages, nodes),
-        "scripts": pk.package_scripts(nodes),
-        "dataflow_components": pk.package_dataflows(nodes),
-    }
-    return artifacts, packages, nodes, findings
+    nodes = pk.shred_packages(packages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        findings = {
+            "connections": pk.package_connections(nodes),
+            "sql_tasks": pk.package_sql_tasks(nodes),
+            "sql_sources": pk.package_sql_sources(nodes),
+            "cdata_sql": pk.package_cdata_sql(packages, nodes),
+            "scripts": pk.package_scripts(nodes),
+            "dataflow_components": pk.package_dataflows(nodes),
+        }
+        writes = [
+            lambda n=name, d=df: d.hint("rebalance", "server_id").write.partitionBy("server_id").parquet(
+                f"{work}/findings/{n}"
+            )
+            for name, df in findings.items()
+        ]
+        writes.append(lambda: pk.parse_errors(nodes).write.parquet(f"{work}/parse_errors"))
+        writes.append(lambda: packages.select(*KEYS).distinct().write.parquet(f"{work}/packages"))
+        run_concurrently(writes, parallel)
+    finally:
+        nodes.unpersist()
+    tables = {name: spark.read.parquet(f"{work}/findings/{name}") for name in FINDINGS}
+    tables["parse_errors"] = spark.read.schema("server_id bigint, origin string, path string, parse_error string").parquet(
+        f"{work}/parse_errors"
+    )
+    tables["packages"] = spark.read.parquet(f"{work}/packages")
+    tables["artifacts"] = artifacts
+    return tables
+
+
+def parsed_packages(mined: dict[str, DataFrame]) -> DataFrame:
+    """Keys of the packages that parsed."""
+    return mined["packages"].join(mined["parse_errors"].select(*KEYS), KEYS, "left_anti")
 
 
-def mining_summary(packages: DataFrame, nodes: DataFrame, findings: dict[str, DataFrame]) -> DataFrame:
+def mining_summary(mined: dict[str, DataFrame]) -> DataFrame:
     """One row per package artifact: whether it parsed and its finding counts."""
-    errors = pk.parse_errors(nodes).select(*KEYS).distinct().withColumn("_bad", F.lit(True))
-    result = packages.select(*KEYS).distinct().join(errors, KEYS, "left").withColumn(
-        "parsed", F.col("_bad").isNull()
-    )
-    for name, df in findings.items():
-        result = result.join(df.groupBy(*KEYS).agg(F.count(F.lit(1)).alias(name)), KEYS, "left")
+    errors = mined["parse_errors"].select(*KEYS).distinct().withColumn("_bad", F.lit(True))
+    result = mined["packages"].join(errors, KEYS, "left").withColumn("parsed", F.col("_bad").isNull())
+    for name in FINDINGS:
+        result = result.join(mined[name].groupBy(*KEYS).agg(F.count(F.lit(1)).alias(name)), KEYS, "left")
     return result.select(
-        *KEYS, "parsed", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in findings]
+        *KEYS, "parsed", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in FINDINGS]
     )
 
 
 def package_mining_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mine every package into findings, reports and redacted copies; one row per package."""
     work = fresh_work_path(spark, "mining")
-    files = Estate(spark, source_dir).package_files
-    artifacts, packages, nodes, findings = mine(spark, files, work)
-    writes = [
-        lambda n=name, d=df: d.hint("rebalance", "server_id").write.partitionBy("server_id").parquet(
-            f"{work}/findings/{n}"
-        )
-        for name, df in findings.items()
-    ]
-    writes.append(
-        lambda: render_reports(nodes, findings).hint("rebalance", "server_id", "report").write.partitionBy(
-            "server_id", "report"
-        ).parquet(f"{work}/reports")
+    mined = mine(spark, Estate(spark, source_dir).package_files, work)
+    run_concurrently(
+        [
+            lambda: render_reports(parsed_packages(mined), mined)
+            .hint("rebalance", "server_id", "report")
+            .write.partitionBy("server_id", "report")
+            .parquet(f"{work}/reports"),
+            lambda: redacted_artifacts(mined["artifacts"])
+            .hint("rebalance", "origin")
+            .write.partitionBy("origin")
+            .parquet(f"{work}/artifacts"),
+        ]
     )
-    writes.append(
-        lambda: redacted_artifacts(artifacts).hint("rebalance", "origin").write.partitionBy("origin").parquet(
-            f"{work}/artifacts"
-        )
-    )
-    run_concurrently(writes)
-    return mining_summary(packages, nodes, findings)
+    return mining_summary(mined)
 
 
 def artifact_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per server: packages seen and report files of each kind written."""
     work = fresh_work_path(spark, "mining")
-    _, packages, nodes, findings = mine(spark, Estate(spark, source_dir).package_files, work)
-    per_package = mining_summary(packages, nodes, findings)
+    per_package = mining_summary(mine(spark, Estate(spark, source_dir).package_files, work))
     return per_package.groupBy("server_id").agg(
         F.count(F.lit(1)).alias("packages"),
         F.count_if("parsed").alias("sql_files"),
@@ -115,15 +139,15 @@ def _lines(df: DataFrame, report: str, first, second, line) -> DataFrame:
     )
 
 
-def render_reports(nodes: DataFrame, findings: dict[str, DataFrame]) -> DataFrame:
+def render_reports(parsed: DataFrame, findings: dict[str, DataFrame]) -> DataFrame:
     """Text reports as ordered lines: (server, origin, path, report, line_no, line).
 
     Connection and SQL reports exist for every parsed package, with a
     placeholder line when empty; script and dataflow reports only with
     findings.  Lines are numbered inside each package and report, so the
-    rendering never gathers a whole report into one value.
+    rendering never gathers a whole report into one value.  ``parsed`` holds
+    the keys of the packages that parsed; every line is redacted.
     """
-    parsed = nodes.filter(F.col("node_id") == 0).select(*KEYS)
 
     def nz(c):
         return F.coalesce(F.col(c).cast("string"), F.lit(""))
@@ -166,7 +190,7 @@ def render_reports(nodes: DataFrame, findings: dict[str, DataFrame]) -> DataFram
     numbered = lines.unionByName(placeholders).withColumn(
         "line_no", F.row_number().over(Window.partitionBy(*KEYS, "report").orderBy("_o1", "_o2", "line"))
     )
-    return numbered.select(*KEYS, "report", F.col("line_no").cast("int"), "line")
+    return numbered.select(*KEYS, "report", F.col("line_no").cast("int"), redact(F.col("line")).alias("line"))
 
 
 def job_sql_script(job_steps: DataFrame) -> DataFrame:
@@ -194,8 +218,8 @@ def package_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connection, SQL, script and dataflow reports per package, and one job SQL script per job."""
     est = Estate(spark, source_dir)
     work = fresh_work_path(spark, "reports")
-    _, _, nodes, findings = mine(spark, est.package_files, work)
-    return render_reports(nodes, findings).unionByName(job_sql_script(est.agent_job_steps))
+    mined = mine(spark, est.package_files, work)
+    return render_reports(parsed_packages(mined), mined).unionByName(job_sql_script(est.agent_job_steps))
 
 
 def etl_export_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -229,20 +253,14 @@ def etl_export_run(spark: SparkSession, source_dir: str) -> DataFrame:
         ).parquet(f"{work}/reports/{n}")
         for name, df in catalog_reports.items()
     ]
-    artifacts, packages, nodes, findings = mine(spark, est.package_files, work)
-    writes += [
-        lambda n=name, d=df: d.hint("rebalance", "server_id").write.partitionBy("server_id").parquet(
-            f"{work}/findings/{n}"
-        )
-        for name, df in findings.items()
-    ]
+    mined_tables = mine(spark, est.package_files, work)
     writes.append(
-        lambda: redacted_artifacts(artifacts).hint("rebalance", "origin").write.partitionBy("origin").parquet(
-            f"{work}/artifacts"
-        )
+        lambda: redacted_artifacts(mined_tables["artifacts"]).hint("rebalance", "origin").write.partitionBy(
+            "origin"
+        ).parquet(f"{work}/artifacts")
     )
     run_concurrently(writes)
-    mined = mining_summary(packages, nodes, findings).groupBy("server_id").agg(
+    mined = mining_summary(mined_tables).groupBy("server_id").agg(
         F.count(F.lit(1)).alias("package_files"),
         F.count_if("parsed").alias("parsed_packages"),
         F.count_if(~F.col("parsed")).alias("failed_packages"),

@@ -138,3 +138,23 @@ def test_reports_over_landed_tables_equal_reports_over_the_snapshot(spark, odd_d
     direct, _, _ = metadata.metadata_reports(Estate(spark, odd_dir))
     for name in ["tables_without_pk", "data_dictionary", "object_summary", "db_permissions", "dependencies"]:
         assert normalized(landed[name].collect()) == normalized(direct[name].collect()), name
+
+
+def test_mining_writes_no_raw_nodes_and_only_redacted_text(spark, sf_mid):
+    import os
+    import tempfile
+
+    from pyspark.sql.types import StringType
+
+    from estatelens.functions.text import redact
+    from estatelens.plans import mining
+    from estatelens.sources.tables import load
+
+    work = os.path.join(tempfile.mkdtemp(prefix="mine-"), "run")
+    mined = mining.mine(spark, load(spark, sf_mid, "package_files"), work)
+    assert sorted(os.listdir(work)) == ["findings", "packages", "parse_errors"]
+    for name in mining.FINDINGS:
+        df = mined[name]
+        for f in df.schema.fields:
+            if isinstance(f.dataType, StringType) and f.name not in ("origin", "path"):
+                assert df.filter(~redact(F.col(f.name)).eqNullSafe(F.col(f.name))).count() == 0, (name, f.name)
