@@ -151,10 +151,12 @@ def run_reports(
     job, and concurrent jobs keep the executors busy while small reports
     finish.
     """
-    est.materialize(
-        "sql_instances", "sql_databases", "sql_objects", "sql_columns", "sql_indexes",
-        "sql_principals", "agent_job_steps",
-    )
+    if est.landing is None:
+        # Raw snapshot tables: de-duplicate each once for all 24 reports.
+        est.materialize(
+            "sql_instances", "sql_databases", "sql_objects", "sql_columns", "sql_indexes",
+            "sql_principals", "agent_job_steps",
+        )
     reports, dbs, found = metadata_reports(est, databases, schemas)
     servers = est.sql_instances.select("server_id")
     db_scopes = dbs.select("server_id", "database_id")

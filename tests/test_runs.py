@@ -158,3 +158,18 @@ def test_mining_writes_no_raw_nodes_and_only_redacted_text(spark, sf_mid):
         for f in df.schema.fields:
             if isinstance(f.dataType, StringType) and f.name not in ("origin", "path"):
                 assert df.filter(~redact(F.col(f.name)).eqNullSafe(F.col(f.name))).count() == 0, (name, f.name)
+
+
+def test_metadata_run_over_landed_tables(spark, sf_small):
+    import tempfile
+
+    from estatelens.sources.tables import Estate
+
+    target = tempfile.mkdtemp(prefix="landing-")
+    landing.land_catalog(spark, sf_small, target).collect()
+    out = tempfile.mkdtemp(prefix="reports-") + "/run"
+    audit, outcomes = metadata.run_reports(spark, Estate.landed(spark, target, sf_small), out)
+    assert {o[1] for o in outcomes} == {"OK"}
+    direct = JOBS["estate_metadata_run"](spark, sf_small)
+    key = ["report", "server_id", "database_id", "schema_name", "rows"]
+    assert sorted(tuple(r) for r in audit.select(*key).collect()) == sorted(tuple(r) for r in direct.select(*key).collect())
