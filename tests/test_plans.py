@@ -28,8 +28,20 @@ def test_no_python_and_no_cartesian(spark, sf_small, name):
 
 
 def test_scans_read_only_needed_columns(spark, sf_small):
-    plan = _plan(JOBS["execution_history"](spark, sf_small))
-    assert "ReadSchema" in plan or "FileScan" in plan
+    df = JOBS["tables_without_pk"](spark, sf_small)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "sql_objects.parquet" in line or "FileScan" in line]
+    object_scans = [line for line in scans if "schema_name" in line]
+    assert object_scans
+    for line in object_scans:
+        assert "definition" not in line and "properties" not in line and "fk_columns" not in line
+
+
+@pytest.mark.parametrize("name", ["package_nodes", "package_connections", "package_scripts", "project_archive_unpack"])
+def test_package_work_uses_arrow_batches_only(spark, sf_small, name):
+    plan = _plan(JOBS[name](spark, sf_small))
+    assert "BatchEvalPython" not in plan
+    assert "CartesianProduct" not in plan
 
 
 def test_global_rank_is_a_total_order(spark):
