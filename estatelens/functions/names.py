@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def name_key(col: Column | str) -> Column:
     """Comparison key: lower case with trailing spaces removed."""
     c = F.col(col) if isinstance(col, str) else col
@@ -33,11 +34,6 @@ def strip_space(col: Column | str) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def is_blank(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | (strip_space(c) == "")
-
-
 def split_list(text: str | None) -> list[str]:
     """A comma-separated parameter: items trimmed, empty ones dropped."""
     if text is None:

@@ -95,17 +95,3 @@ def in_scope(objects: DataFrame, schemas: DataFrame, schema_col: str = "schema_n
         .join(keys, [*DB_KEYS, "_skey"], "left_semi")
         .drop("_skey")
     )
-
-
-def scoped_objects(estate, databases: str | None = None, schemas: str | None = None) -> DataFrame:
-    """Catalog objects inside the discovered schemas of the run's databases."""
-    return in_scope(estate.sql_objects, run_schemas(estate, databases, schemas))
-
-
-def run_databases(estate, databases: str | None = None) -> DataFrame:
-    return discover_databases(estate.sql_databases, databases)
-
-
-def run_schemas(estate, databases: str | None = None, schemas: str | None = None) -> DataFrame:
-    dbs = run_databases(estate, databases) if databases else None
-    return discover_schemas(estate.sql_databases, estate.sql_objects, schemas, dbs)
