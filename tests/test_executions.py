@@ -57,3 +57,29 @@ def test_daily_trend_counts_missing_days_as_zero(spark):
     )
     got = {str(r["day"]): (r["runs"], r["failed"], round(r["runs_7d_avg"], 6)) for r in ex.execution_daily_trend(raw).collect()}
     assert got == {"2025-01-01": (2, 1, round(2 / 7, 6)), "2025-01-05": (1, 0, round(3 / 7, 6))}
+
+
+def test_history_keeps_200_latest_with_ties_broken_by_execution_id(spark):
+    import datetime as dt
+
+    from estatelens.operators.etl import execution_history
+
+    base = dt.datetime(2025, 3, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(1, 251):
+        start = base + dt.timedelta(minutes=i // 2)  # pairs of runs share a start time
+        end = None if i == 250 else start + dt.timedelta(seconds=1, microseconds=100000)
+        status = None if i == 249 else (0 if i == 248 else 7)
+        rows.append((i, 1, "F", "P", "k.dtsx", status, start, end, "svc", start))
+    rows.append((250, 1, "F", "P", "k.dtsx", 2, base, None, "svc", base - dt.timedelta(days=1)))
+    feed = spark.createDataFrame(
+        rows,
+        "execution_id bigint, server_id bigint, folder_name string, project_name string, package_name string, "
+        "status int, start_time timestamp, end_time timestamp, executed_as_name string, landed_at timestamp",
+    )
+    got = {r["execution_id"]: r for r in execution_history(feed).collect()}
+    assert len(got) == 200
+    assert min(got) == 51 and max(got) == 250
+    assert got[250]["duration_seconds"] is None and got[250]["status"] == 7
+    assert got[249]["status_desc"] == "Unknown" and got[248]["status_desc"] == "Unknown"
+    assert got[247]["duration_seconds"] == 1
