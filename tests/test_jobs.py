@@ -78,3 +78,34 @@ def test_tsql_text_is_one_line_and_length_counts_code_points(spark):
     ]
     got = {r["step_id"]: r["sql_text"] for r in jobs.tsql_job_steps(_steps(spark, rows)).collect()}
     assert got == {1: "SELECT 1;  GO", 3: "01234567890"}
+
+
+def test_job_package_coverage(spark):
+    from estatelens.operators.estate import job_package_coverage
+
+    steps = _steps(
+        spark,
+        [
+            (1, "j", 1, "SSIS", '/ISSERVER "\\"\\ssisdb\\Finance\\Ledger\\Load.DTSX\\"" /SERVER x'),
+            (1, "j", 2, "CmdExec", 'dtexec /FILE "D:\\ETL\\Known.dtsx"'),
+            (1, "j", 3, "CmdExec", "dtexec /F 'D:\\ETL\\Missing.dtsx' /X"),
+            (1, "j", 4, "TSQL", "SELECT 1"),
+            (2, "k", 1, "SSIS", "\\SSISDB\\Finance\\Ledger\\Load.dtsx"),
+        ],
+    )
+    scanned = spark.createDataFrame([(1, "filesystem", "d:\\etl\\known.DTSX")], "server_id bigint, origin string, path string")
+    projects = spark.createDataFrame(
+        [(1, 10, "finance", "LEDGER", [("load.dtsx", 1, 1, None)])],
+        "server_id bigint, project_id bigint, folder_name string, project_name string, "
+        "packages array<struct<name:string, package_format_version:int, version_build:int, description:string>>",
+    ).selectExpr("*", "'me' as deployed_by_name", "current_timestamp() as last_deployed_time", "'d' as description")
+    got = sorted(
+        (r["server_id"], r["step_id"], r["reference"], r["kind"], r["found"])
+        for r in job_package_coverage(steps, scanned, projects).collect()
+    )
+    assert got == [
+        (1, 1, "\\ssisdb\\Finance\\Ledger\\Load.DTSX", "catalog", True),
+        (1, 2, "D:\\ETL\\Known.dtsx", "file", True),
+        (1, 3, "D:\\ETL\\Missing.dtsx", "file", False),
+        (2, 1, "\\SSISDB\\Finance\\Ledger\\Load.dtsx", "catalog", False),
+    ]
