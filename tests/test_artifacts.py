@@ -84,3 +84,23 @@ def test_every_package_artifact_is_keyed_once(spark, sf_mid):
     arts = art.artifacts(load(spark, sf_mid, "package_files"))
     assert arts.count() == arts.select("server_id", "origin", "path").distinct().count()
     assert arts.count() == arts.select("artifact_id").distinct().count()
+
+
+def test_stored_package_paths_and_sizes(spark):
+    from estatelens.operators.etl import legacy_package_inventory, legacy_package_paths
+
+    rows = [
+        (3, "msdb", "\\MSDB\\Load Orders ", None, b"x" * 2047),
+        (3, "msdb", "\\MSDB\\Maintenance Plans\\Nightly", "Maintenance Plans", b"x" * 2048),
+        (3, "msdb", "\\MSDB\\_tmp\\Stage", "_tmp", b""),
+        (3, "msdb", "\\MSDB\\_tmp\\Stage", "_tmp", b""),
+    ]
+    files = _files(spark, rows)
+    paths = {r["path"]: (r["package_path"], r["safe_name"]) for r in legacy_package_paths(files).collect()}
+    assert paths == {
+        "\\MSDB\\Load Orders ": ("\\Load Orders ", "Load Orders"),
+        "\\MSDB\\Maintenance Plans\\Nightly": ("Maintenance Plans\\Nightly", "Maintenance Plans_Nightly"),
+        "\\MSDB\\_tmp\\Stage": ("_tmp\\Stage", "tmp_Stage"),
+    }
+    sizes = {r["package_name"]: (r["folder"], r["size_kb"]) for r in legacy_package_inventory(files).collect()}
+    assert sizes == {"Load Orders ": (None, 1), "Nightly": ("Maintenance Plans", 2), "Stage": ("_tmp", 0)}
