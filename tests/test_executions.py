@@ -83,3 +83,27 @@ def test_history_keeps_200_latest_with_ties_broken_by_execution_id(spark):
     assert got[250]["duration_seconds"] is None and got[250]["status"] == 7
     assert got[249]["status_desc"] == "Unknown" and got[248]["status_desc"] == "Unknown"
     assert got[247]["duration_seconds"] == 1
+
+
+def test_landing_quality_and_package_identity(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2025, 5, 1, 8, 0, tzinfo=dt.timezone.utc)
+    h = dt.timedelta(hours=1)
+    rows = [
+        (1, 1, "Fin", "Ledger", "Load.dtsx", 2, t0, None, "a", t0),
+        (1, 1, "Fin", "Ledger", "Load.dtsx", 4, t0, t0 + h, "a", t0 + 2 * h),
+        (1, 1, "Fin", "Ledger", "Load.dtsx", 4, t0, t0 + h, "a", t0 + 2 * h),
+        (2, 1, "FIN", "ledger", "LOAD.DTSX", 7, t0, t0 + h, "b", t0 + 26 * h),
+        (3, 1, "fin", "LEDGER", "load.dtsx", 2, t0, None, "c", t0 + 25 * h),
+        (4, 1, "fin", "ledger", "other.dtsx", 7, t0, t0 + h, "c", t0 + 24 * h),
+    ]
+    feed = spark.createDataFrame(
+        rows,
+        "execution_id bigint, server_id bigint, folder_name string, project_name string, package_name string, "
+        "status int, start_time timestamp, end_time timestamp, executed_as_name string, landed_at timestamp",
+    )
+    q = ex.execution_landing_quality(feed).first()
+    assert (q["rows"], q["executions"], q["exact_repeats"], q["superseded"], q["late"], q["open"]) == (6, 4, 1, 1, 2, 1)
+    rates = {r["package_name"]: (r["folder_name"], r["runs"], r["failed"]) for r in ex.package_failure_rates(feed).collect()}
+    assert rates == {"load.dtsx": ("fin", 3, 1), "other.dtsx": ("fin", 1, 0)}
