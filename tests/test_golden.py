@@ -204,3 +204,10 @@ def test_module_text_and_redaction(spark, estate):
     assert rows(spark, "dependencies", estate, "scope_schema", "referencing_object", "referenced_object") == [
         ("DBO", "usp_Load", "Orders")
     ]
+
+
+def test_output_paths(spark, estate):
+    assert rows(spark, "report_output_paths", estate, "relative_path") == [
+        ("SRV1",), ("SRV1/Sales",), ("SRV1/Sales/DBO",), ("SRV1/Stage Db",), ("SRV1/Stage Db/staging",),
+        ("SRV2_OLD",), ("SRV2_OLD/Legacy",), ("SRV2_OLD/Legacy/dbo",),
+    ]
