@@ -19,13 +19,14 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     checkpointed.  Edges with a null end are ignored; a node linked only with
     itself is its own component.
     """
-    pairs = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).filter("u is not null and v is not null")
-    loops = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    stars = cut_lineage(pairs.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    pairs = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter(F.col(a).isNotNull() & F.col(b).isNotNull())
+    pairs = cut_lineage(pairs.distinct())
+    nodes = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    stars = pairs.filter("u <> v")
     while not _settled(stars):
         stars = cut_lineage(_small_star(_large_star(stars)))
     found = stars.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
-    return loops.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def _settled(stars: DataFrame) -> bool:
