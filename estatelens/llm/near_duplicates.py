@@ -7,10 +7,11 @@ similarity from the population count of the XOR of two sketches, and only pairs
 near or above the threshold are confirmed on their full shingle sets.
 
 A large bucket is not expanded into all its pairs.  Its members are compared
-with one pivot, then with further pivots; members already in one component need
-no comparison.  Only members of different components that still share a bucket
-after that are compared pairwise, so no link that could join two components is
-lost to the pivots.
+with one pivot, then with another; members already in one component need no
+comparison.  What still shares a bucket across components after that is compared
+block by block inside tasks, on full shingle sets, and only links that join
+components leave a task.  So no link that matters is lost to the pivots, and
+rows grow with the members of a group, not with their square.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from estatelens.session import cut_lineage, fresh_work_path, ship_package
 SKETCH_WORDS = 16  # 64-bit words of an odd sketch
 BITS = 64 * SKETCH_WORDS
 SMALL = 16  # members up to which a bucket is compared pairwise at once
-PIVOTS = 3  # pivots tried in larger buckets before their remaining components are compared pairwise
+PIVOTS = 2  # pivots tried in larger buckets before their remaining components are compared in blocks
+BLOCK = 400_000  # shingles that a block of members holds, about
 SIGNATURE = "doc_id long, n_shingles long, class binary, bands array<long>, sketch array<long>"
 SHINGLES = "doc_id long, shingles array<long>"
 
@@ -126,10 +128,12 @@ def _links(docs: DataFrame, full: DataFrame, classes: DataFrame, width: int, per
             F.min_by("doc_id", draw).alias("id2"),
             F.min_by("component", draw).alias("other"),
         )
-        buckets = cut_lineage(buckets.filter("c1 < c2"))
-        large = buckets.filter(F.col("n") > SMALL) if turn < PIVOTS else buckets.limit(0)
-        whole = buckets.filter(F.col("n") <= SMALL) if turn < PIVOTS else buckets
-        everyone = placed.select("bucket", F.col("doc_id").alias("id2"), F.col("component").alias("other")).join(whole.select("bucket"), "bucket")
+        buckets = cut_lineage(buckets.filter("c1 < c2").select("bucket", "n", "id2", "other"))
+        if turn == PIVOTS:
+            return links.unionByName(_block_links(placed.join(buckets.select("bucket", "other"), "bucket"), shingles, percent))
+        large = buckets.filter(F.col("n") > SMALL)
+        small = buckets.filter(F.col("n") <= SMALL).select("bucket")
+        everyone = placed.select("bucket", F.col("doc_id").alias("id2"), F.col("component").alias("other")).join(small, "bucket")
         others = everyone.unionByName(large.select("bucket", "id2", "other"))
         pairs = placed.join(others, "bucket").filter("component <> other")
         pairs = pairs.select(F.least("doc_id", "id2").alias("id1"), F.greatest("doc_id", "id2").alias("id2")).distinct()
@@ -142,6 +146,74 @@ def _links(docs: DataFrame, full: DataFrame, classes: DataFrame, width: int, per
     return links
 
 
+def _block_links(placed: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Links between components that share a bucket, from rows of (bucket, doc_id, component, other).
+
+    ``other`` names a bucket's main component.  Its members are compared with
+    the rest of the bucket, and the rest with itself, a pair of blocks a task.
+    """
+    sized = placed.join(shingles, "doc_id").withColumn("main", F.col("component") == F.col("other"))
+    blocks = sized.groupBy("bucket").agg(
+        *(F.ceil(F.sum(F.when(F.col("main") == main, F.size("shingles")).otherwise(0)) / BLOCK).cast("int").alias(name) for main, name in ((True, "mains"), (False, "rests")))
+    )
+    dealt = sized.join(blocks, "bucket")
+    own = F.pmod(F.xxhash64("doc_id"), F.when(F.col("main"), F.col("mains")).otherwise(F.col("rests"))).cast("int")
+
+    def upto(n: str):
+        return F.when(F.col(n) > 0, F.sequence(F.lit(0), F.col(n) - 1)).otherwise(F.array().cast("array<int>"))
+
+    with_rest = F.transform(upto("rests"), lambda k: F.struct(F.lit(True).alias("main"), own.alias("a"), k.alias("b")))
+    with_main = F.transform(upto("mains"), lambda k: F.struct(F.lit(True).alias("main"), k.alias("a"), own.alias("b")))
+    among = F.transform(upto("rests"), lambda k: F.struct(F.lit(False).alias("main"), F.least(own, k).alias("a"), F.greatest(own, k).alias("b")))
+    tasks = dealt.select("bucket", "doc_id", "component", "shingles", F.explode(F.when(F.col("main"), with_rest).otherwise(F.concat(with_main, among))).alias("task"))
+    return tasks.groupBy("bucket", "task").applyInArrow(_comparer(percent), "id1 long, id2 long")
+
+
+def joining_links(ids: np.ndarray, components: np.ndarray, words: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between members of different components, as many as are needed to join what they connect.
+
+    ``words`` holds the members' shingle sets one after the other, ``sizes`` their lengths.
+    """
+    names, label = np.unique(components, return_inverse=True)
+    most = np.argmax(np.bincount(label, minlength=len(names)))
+    rank = np.empty(len(ids), np.int64)
+    order = np.argsort(label == most, kind="stable")  # the largest component last: it isn't compared with itself
+    rank[order] = np.arange(len(ids))
+    owner = np.repeat(rank, sizes)
+    ids, label, sizes = ids[order], label[order], sizes[order]
+    rest = int((label != most).sum())
+
+    _, word, times = np.unique(words, return_inverse=True, return_counts=True)
+    number, shared = np.cumsum(times > 1) - 1, times[word] > 1
+    owner, word = owner[shared], number[word[shared]]
+    common = np.zeros((rest, len(ids)), np.int32)
+    for start in range(0, len(word) and int(word.max()) + 1, 2**15):
+        part = (word >= start) & (word < start + 2**15)
+        held = np.zeros((len(ids), -(-(int(word[part].max()) + 1 - start) // 64) * 64), bool)
+        held[owner[part], word[part] - start] = True
+        bits = np.packbits(held, axis=1).view(np.uint64)
+        for row in range(rest):
+            common[row, row:] += np.bitwise_count(bits[row] & bits[row:]).sum(axis=1, dtype=np.int32)
+    links = []
+    for row in range(rest):
+        near = row + np.flatnonzero(100 * common[row, row:] >= percent * (sizes[row] + sizes[row:] - common[row, row:]))
+        for k in near[label[near] != label[row]]:
+            if label[k] != label[row]:
+                links.append((int(min(ids[row], ids[k])), int(max(ids[row], ids[k]))))
+                label[label == label[k]] = label[row]
+    return links
+
+
+def _comparer(percent: int):
+    def compare(table: pa.Table) -> pa.Table:
+        sets = table["shingles"].combine_chunks()
+        sizes = sets.value_lengths().to_numpy()
+        links = joining_links(table["doc_id"].to_numpy(), table["component"].to_numpy(), sets.flatten().to_numpy(), sizes, percent)
+        return pa.table({"id1": pa.array([a for a, _ in links], pa.int64()), "id2": pa.array([b for _, b in links], pa.int64())})
+
+    return compare
+
+
 def _promising(pairs: DataFrame, sketches: DataFrame, percent: int, samples: int) -> DataFrame:
     """Pairs whose sizes allow the threshold and whose odd sketches don't rule it out.
 
