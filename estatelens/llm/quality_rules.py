@@ -14,12 +14,12 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
-#: Rejecting conditions on a text and its measures; thresholds leave ordinary prose of any language alone.
-RULES: Mapping[str, Column] = {
-    "symbols": 100 * F.col("n_symbols") > 30 * F.col("n_words"),
-    "repeated lines": 100 * F.col("n_dup_lines") > 50 * F.size(F.split("text", "\n")),
-    "long words": F.col("word_chars") > 25 * F.col("n_words"),
-    "shouting": 2 * F.regexp_count("text", F.lit(r"\p{Lu}")) > F.regexp_count("text", F.lit(r"\p{L}")),
+#: Rejecting conditions in SQL on a text and its measures; thresholds leave ordinary prose of any language alone.
+RULES: Mapping[str, str] = {
+    "symbols": "100 * n_symbols > 30 * n_words",
+    "repeated lines": r"100 * n_dup_lines > 50 * size(split(text, '\n'))",
+    "long words": "word_chars > 25 * n_words",
+    "shouting": r"2 * regexp_count(text, '\\p{Lu}') > regexp_count(text, '\\p{L}')",
 }
 
 
@@ -87,7 +87,7 @@ def sampled(docs: DataFrame, rows: int = 2000, seed: int = 0) -> DataFrame:
     return docs.sample(min(1.0, rows / max(docs.count(), 1)), seed)
 
 
-def by_rejection_per_cost(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
+def by_rejection_per_cost(sample: DataFrame, rules: Mapping[str, str]) -> list[str]:
     """Rule names, first the one that rejects most sampled rows per second.
 
     The order only changes how soon a row's fate is known, never the verdict.
@@ -96,20 +96,20 @@ def by_rejection_per_cost(sample: DataFrame, rules: Mapping[str, Column]) -> lis
     gain = {}
     for name, rejects in rules.items():
         began = time.monotonic()
-        rejected = sample.agg(F.count_if(rejects)).first()[0]
+        rejected = sample.agg(F.count_if(F.expr(rejects))).first()[0]
         gain[name] = rejected / (time.monotonic() - began)
     return sorted(rules, key=gain.__getitem__, reverse=True)
 
 
-def rejected_by(order: list[str], rules: Mapping[str, Column]) -> Column:
+def rejected_by(order: list[str], rules: Mapping[str, str]) -> Column:
     """The first rule in ``order`` that rejects a row, else null; later rules aren't evaluated for it."""
     verdict = F.lit(None).cast("string")
     for name in reversed(order):
-        verdict = F.when(rules[name], F.lit(name)).otherwise(verdict)
+        verdict = F.when(F.expr(rules[name]), F.lit(name)).otherwise(verdict)
     return verdict
 
 
-def judge(docs: DataFrame, rules: Mapping[str, Column] = RULES) -> DataFrame:
+def judge(docs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     """Every document's measures, base_failed and kept.
 
     base_failed: under 50 words, or over half the words in repeated windows.
