@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+# White space, which includes the Unicode kinds such as the non-breaking space, and its opposite.
+SPACE, VISIBLE = r"[\s\x{85}\p{Z}]", r"[^\s\x{85}\p{Z}]"
+
 # The three redaction patterns and their replacements, applied in this order.
 REDACTIONS = [
-    (r'(?i)(password|pwd)\s*=\s*[^;"\r\n]+', "$1=***REDACTED***"),
+    (rf'(?i)(password|pwd){SPACE}*={SPACE}*[^;"\r\n]+', "$1=***REDACTED***"),
     (r'(?i)(password|pwd)="[^"]*"', '$1="***REDACTED***"'),
-    (r"(?i)(token|apikey|secret|api_key)\s*=\s*\S+", "$1=***REDACTED***"),
+    (rf"(?i)(token|apikey|secret|api_key){SPACE}*={SPACE}*{VISIBLE}+", "$1=***REDACTED***"),
 ]
 
 # Any of the three patterns, to tell whether a value holds a secret.
-SECRET_PATTERN = (
-    r'(?i)(?:(password|pwd)\s*=\s*[^;"\r\n]+)|(?:(password|pwd)="[^"]*")'
-    r"|(?:(token|apikey|secret|api_key)\s*=\s*\S+)"
-)
+SECRET_PATTERN = "|".join(f"(?:{pattern})" for pattern, _ in REDACTIONS)
 
 
 def redact(col: Column | str) -> Column:

@@ -1,20 +1,15 @@
 WITH o AS (SELECT DISTINCT * FROM sql_objects),
 d AS (SELECT DISTINCT * FROM sql_databases),
 dbs AS (SELECT server_id, database_id FROM d WHERE database_id > 4 AND upper(state_desc) = 'ONLINE'),
-sch AS (
-  SELECT DISTINCT o.server_id, o.database_id, lower(rtrim(o.schema_name)) AS skey
+names AS (
+  SELECT o.server_id, o.database_id, min(o.schema_name) AS scope_name, lower(rtrim(min(o.schema_name))) AS skey
   FROM o JOIN dbs USING (server_id, database_id)
   WHERE trim(o.type) IN ('U', 'V', 'P', 'FN', 'IF', 'TF', 'TR')
     AND lower(rtrim(o.schema_name)) NOT IN ('sys', 'information_schema', 'guest', 'db_owner',
       'db_accessadmin', 'db_securityadmin', 'db_ddladmin', 'db_backupoperator', 'db_datareader',
       'db_datawriter', 'db_denydatareader', 'db_denydatawriter')
+  GROUP BY o.server_id, o.database_id, o.schema_id
 ),
-scoped AS (
-  SELECT o.* FROM o JOIN sch
-    ON o.server_id = sch.server_id AND o.database_id = sch.database_id
-   AND lower(rtrim(o.schema_name)) = sch.skey
-),
-names AS (SELECT DISTINCT server_id, database_id, skey, first(schema_name) OVER (PARTITION BY server_id, database_id, skey ORDER BY schema_name) AS scope_name FROM scoped JOIN sch USING (server_id, database_id) WHERE lower(rtrim(scoped.schema_name)) = sch.skey),
 e AS (
   SELECT dp.server_id, dp.database_id, r.schema_name AS referencing_schema, r.name AS referencing_object,
     dp.referencing_minor_id, coalesce(dp.referenced_schema_name, t.schema_name) AS referenced_schema,

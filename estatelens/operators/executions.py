@@ -90,7 +90,7 @@ def executor_distinct_counts(executions: DataFrame, lg_config_k: int = 14) -> Da
     """
     return executions.groupBy("server_id").agg(
         F.coalesce(
-            F.hll_sketch_estimate(F.hll_sketch_agg("executed_as_name", lg_config_k)), F.lit(0)
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("x"), "executed_as_name"), lg_config_k)), F.lit(0)
         ).cast("bigint").alias("accounts")
     )
 

@@ -20,7 +20,7 @@ from estatelens.session import checkpoint_root, cut_lineage
 SCOPE = ["server_id", "database_id"]
 
 
-def transitive_closure(edges: DataFrame, src: str, dst: str, max_rounds: int | None = None) -> DataFrame:
+def transitive_closure(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """All (src, dst, depth) with dst reachable from src, src != dst.
 
     ``edges`` has ``SCOPE`` plus ``src`` and ``dst`` columns (one hop from src
@@ -37,8 +37,6 @@ def transitive_closure(edges: DataFrame, src: str, dst: str, max_rounds: int | N
     rounds = [frontier]
     depth = 1
     while frontier.limit(1).count() > 0:
-        if max_rounds is not None and depth >= max_rounds:
-            break
         depth += 1
         known = _union(rounds).select(*SCOPE, "_src", "_dst")
         step = (

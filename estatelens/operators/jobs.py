@@ -77,22 +77,18 @@ def job_package_paths(steps: DataFrame) -> DataFrame:
     next double quote (NULL without one); otherwise the command is cut after
     its last backslash.
     """
-    file_pos = F.expr(r"regexp_instr(command, '(?i)/FILE ')")
-    quoted = F.expr(
-        r"""case when locate('"', command, regexp_instr(command, '(?i)/FILE ') + 7) > 0
-        then substring(command, regexp_instr(command, '(?i)/FILE ') + 7,
-             locate('"', command, regexp_instr(command, '(?i)/FILE ') + 7)
-             - (regexp_instr(command, '(?i)/FILE ') + 7)) end"""
-    )
+    named = F.col("command").rlike("(?i)/FILE ")
+    in_quotes = r'(?is)^.*?/FILE .([^"]*)"'
+    quoted = F.when(F.col("command").rlike(in_quotes), F.regexp_extract("command", in_quotes, 1))
     folder = F.regexp_extract(F.col("command"), r"(?s)^(.*\\)", 1)
     unquoted = F.when(folder != "", folder).otherwise(F.rtrim(F.col("command")))
     cmd = F.lower(F.col("command"))
     rows = steps.filter(
         _subsystem_in("SSIS", "CmdExec", "PowerShell")
-        & (cmd.contains("/file ") | cmd.contains(".dtsx") | (file_pos > 0))
+        & (cmd.contains("/file ") | cmd.contains(".dtsx") | named)
     )
     return (
-        rows.select("server_id", F.when(file_pos > 0, quoted).otherwise(unquoted).alias("dtsx_path"))
+        rows.select("server_id", F.when(named, quoted).otherwise(unquoted).alias("dtsx_path"))
         .filter(F.col("dtsx_path").isNotNull())
         .distinct()
     )

@@ -81,7 +81,8 @@ def data_dictionary(
         .groupBy(*OBJ_KEYS, F.col("p.minor_id").alias("column_id"))
         .agg(F.max("p.value").alias("column_description"))
     )
-    defaults = objects.select(
+    # Most columns have no default and share the id 0, so only true defaults are joined.
+    defaults = objects.filter(type_code("type") == "D").select(
         *DB_KEYS,
         F.col("object_id").alias("default_object_id"),
         F.col("definition").alias("default_value"),
@@ -469,7 +470,7 @@ def dependencies(dependencies: DataFrame, objects: DataFrame, schemas: DataFrame
 
 def user_types(databases: DataFrame, schemas: DataFrame) -> DataFrame:
     """User-defined types of discovered schemas, with their base type."""
-    scopes = schema_keys(schemas).select(*DB_KEYS, "_skey")
+    scopes = schema_keys(schemas).select(*DB_KEYS, "_skey").distinct()
     types = databases.select(*DB_KEYS, F.explode("user_types").alias("t")).withColumn(
         "_skey", name_key(F.col("t.schema_name"))
     )

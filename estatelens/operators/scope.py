@@ -81,10 +81,13 @@ def discover_schemas(
 
 
 def schema_keys(schemas: DataFrame) -> DataFrame:
-    """Scope keys of discovered schemas: server, database, schema name key."""
+    """Scope keys of discovered schemas: server, database, schema name key and the schema itself.
+
+    Schemas whose names differ only in case or trailing spaces share a key and all stay.
+    """
     return schemas.select(
         *DB_KEYS, name_key("schema_name").alias("_skey"), F.col("schema_name").alias("_scope")
-    ).dropDuplicates([*DB_KEYS, "_skey"])
+    ).distinct()
 
 
 def in_scope(objects: DataFrame, schemas: DataFrame, schema_col: str = "schema_name") -> DataFrame:

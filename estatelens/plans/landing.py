@@ -7,10 +7,12 @@ tables, writes nothing and reports the same counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.session import fresh_work_path, write_once
+from estatelens.session import work_path, write_once
 from estatelens.sources.tables import CATALOG_TABLES, read_raw
 
 
@@ -49,10 +51,10 @@ def land_catalog(spark: SparkSession, source_dir: str, target: str) -> DataFrame
         landed = write_once(good, f"{target}/landed/{table}", partition_by=["server_id"])
         quarantine = write_once(bad, f"{target}/quarantine/{table}")
         seen = raw.groupBy("server_id").agg(F.count(F.lit(1)).alias("rows_in"))
-        quarantined = spark.read.parquet(quarantine).groupBy("server_id").agg(
+        quarantined = spark.read.schema(bad.schema).parquet(quarantine).groupBy("server_id").agg(
             F.count(F.lit(1)).alias("rows_quarantined")
         )
-        kept = spark.read.parquet(landed).groupBy("server_id").agg(
+        kept = spark.read.schema(good.schema).parquet(landed).groupBy("server_id").agg(
             F.count(F.lit(1)).alias("rows_kept")
         )
         per_server = (
@@ -76,5 +78,16 @@ def land_catalog(spark: SparkSession, source_dir: str, target: str) -> DataFrame
 
 
 def catalog_snapshot_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the catalog snapshot and report rows read, kept and quarantined."""
-    return land_catalog(spark, source_dir, fresh_work_path(spark, "landing"))
+    """Land the catalog snapshot and report rows read, kept and quarantined.
+
+    The target is named after the snapshot's files, their sizes and times, so a
+    rerun finds what it landed before and a changed snapshot is landed anew.
+    """
+    return land_catalog(spark, source_dir, work_path(spark, "landing", snapshot_version(spark, source_dir)))
+
+
+def snapshot_version(spark: SparkSession, source_dir: str) -> str:
+    """A name that changes whenever a file of the catalog tables does."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    marks = [read_raw(spark, source_dir, table).select(file.alias("file")).distinct() for table in CATALOG_TABLES]
+    return reduce(DataFrame.unionByName, marks).agg(F.hex(F.bit_xor("file"))).first()[0] or "empty"

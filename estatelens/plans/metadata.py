@@ -125,9 +125,13 @@ def _report_counts(
         F.col("server_id").cast("bigint").alias("server_id"),
         F.col("database_id").cast("int").alias("database_id"),
         name_key(SCHEMA_REPORT_COLUMN[report]).alias("_skey"),
+        F.col(SCHEMA_REPORT_COLUMN[report]).alias("_listed"),
     )
+    placed = keyed.join(scope.schema_keys(found), ["server_id", "database_id", "_skey"], "inner")
+    if report == "dependencies":  # lists each edge under every schema it concerns, by that schema's own name
+        placed = placed.filter(F.col("_scope") == F.col("_listed"))
     return (
-        keyed.join(scope.schema_keys(found), ["server_id", "database_id", "_skey"], "inner")
+        placed
         .groupBy("server_id", "database_id", F.col("_scope").alias("schema_name"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -151,12 +155,6 @@ def run_reports(
     job, and concurrent jobs keep the executors busy while small reports
     finish.
     """
-    if est.landing is None:
-        # Raw snapshot tables: de-duplicate each once for all 24 reports.
-        est.materialize(
-            "sql_instances", "sql_databases", "sql_objects", "sql_columns", "sql_indexes",
-            "sql_principals", "agent_job_steps",
-        )
     reports, dbs, found = metadata_reports(est, databases, schemas)
     servers = est.sql_instances.select("server_id")
     db_scopes = dbs.select("server_id", "database_id")

@@ -59,11 +59,12 @@ def mine(spark: SparkSession, package_files: DataFrame, work: str, parallel: int
         run_concurrently(writes, parallel)
     finally:
         nodes.unpersist()
-    tables = {name: spark.read.parquet(f"{work}/findings/{name}") for name in FINDINGS}
+    # Read with their schemas: a kind without findings leaves no files to infer one from.
+    tables = {name: spark.read.schema(findings[name].schema).parquet(f"{work}/findings/{name}") for name in FINDINGS}
     tables["parse_errors"] = spark.read.schema("server_id bigint, origin string, path string, parse_error string").parquet(
         f"{work}/parse_errors"
     )
-    tables["packages"] = spark.read.parquet(f"{work}/packages")
+    tables["packages"] = spark.read.schema(packages.select(*KEYS).schema).parquet(f"{work}/packages")
     tables["artifacts"] = artifacts
     return tables
 
@@ -124,8 +125,9 @@ def store_redacted_artifacts(spark: SparkSession, source_dir: str) -> DataFrame:
     """A redacted copy of every package, configuration file and archive member."""
     out = fresh_work_path(spark, "artifacts")
     artifacts = art.artifacts(Estate(spark, source_dir).package_files)
-    redacted_artifacts(artifacts).hint("rebalance", "origin").write.partitionBy("origin").parquet(out)
-    return spark.read.parquet(out).select(*KEYS, "relative_path", "text")
+    copies = redacted_artifacts(artifacts)
+    copies.hint("rebalance", "origin").write.partitionBy("origin").parquet(out)
+    return spark.read.schema(copies.schema).parquet(out).select(*KEYS, "relative_path", "text")
 
 
 def _lines(df: DataFrame, report: str, first, second, line) -> DataFrame:
@@ -228,7 +230,7 @@ def etl_export_run(spark: SparkSession, source_dir: str) -> DataFrame:
     Writes the ETL catalog and job reports (free text redacted), the mined
     findings, the rendered package reports and redacted artifact copies.
     """
-    est = Estate(spark, source_dir).materialize("ssis_projects", "agent_job_steps", "package_files")
+    est = Estate(spark, source_dir)
     work = fresh_work_path(spark, "etl")
     presence = etl.etl_presence(est.sql_instances, est.sql_databases, est.package_files)
     inventory = etl.package_inventory(est.ssis_projects)
@@ -266,14 +268,15 @@ def etl_export_run(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(~F.col("parsed")).alias("failed_packages"),
     )
 
-    def per_server(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("server_id").agg(F.count(F.lit(1)).alias(name))
+    def per_server(report: str, name: str) -> DataFrame:
+        written = spark.read.schema(catalog_reports[report].schema).parquet(f"{work}/reports/{report}")
+        return written.groupBy("server_id").agg(F.count(F.lit(1)).alias(name))
 
     result = (
         presence.select("server_id", "has_catalog")
-        .join(per_server(spark.read.parquet(f"{work}/reports/package_inventory"), "deployed_packages"), "server_id", "left")
-        .join(per_server(spark.read.parquet(f"{work}/reports/execution_history"), "reported_executions"), "server_id", "left")
-        .join(per_server(spark.read.parquet(f"{work}/reports/job_steps"), "job_steps"), "server_id", "left")
+        .join(per_server("package_inventory", "deployed_packages"), "server_id", "left")
+        .join(per_server("execution_history", "reported_executions"), "server_id", "left")
+        .join(per_server("job_steps", "job_steps"), "server_id", "left")
         .join(mined, "server_id", "left")
     )
     counts = ["deployed_packages", "reported_executions", "job_steps", "package_files", "parsed_packages", "failed_packages"]

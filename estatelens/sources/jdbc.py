@@ -130,7 +130,7 @@ def read_catalog(
                 landed[name].append(table)
                 log.append((name, source.server_id, source.database_id, "OK", rows, None, time.time() - started))
             except Exception as exc:  # a failed source is recorded, the rest continue
-                message = str(exc).splitlines()[0][:1000] if str(exc) else type(exc).__name__
+                message = str(exc) or type(exc).__name__  # the cause stands below the first line
                 log.append((name, source.server_id, source.database_id, "FAILED", None, message, time.time() - started))
     tables = {}
     for name, parts in landed.items():

@@ -108,19 +108,6 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
-# Natural key of each catalog table: rows equal on it are copies of one row.
-KEYS: dict[str, list[str]] = {
-    "sql_instances": ["server_id"],
-    "sql_databases": ["server_id", "database_id"],
-    "sql_objects": ["server_id", "database_id", "object_id"],
-    "sql_columns": ["server_id", "database_id", "object_id", "column_id"],
-    "sql_indexes": ["server_id", "database_id", "object_id", "index_id"],
-    "sql_principals": ["server_id", "database_id", "principal_id"],
-    "agent_job_steps": ["server_id", "job_id", "step_id"],
-    "ssis_projects": ["server_id", "project_id"],
-    "ssis_environments": ["server_id", "environment_id", "variable_name"],
-}
-
 CATALOG_TABLES = [
     "sql_instances",
     "sql_databases",
@@ -144,19 +131,12 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(source_dir, name))
 
 
-def load(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one table, keeping one row per natural key where it has one."""
-    df = read_raw(spark, source_dir, name)
-    keys = KEYS.get(name)
-    return df.dropDuplicates(keys) if keys else df
-
-
 @dataclass
 class Estate:
     """Lazily loaded tables of one snapshot folder.
 
-    Each table is read (and de-duplicated) once per ``Estate`` and the same
-    DataFrame is handed to every report, so a multi-report plan shares scans.
+    Snapshot tables hold no row twice, so each is a plain scan that takes the
+    filters and columns of the report reading it.
     """
 
     spark: SparkSession
@@ -168,10 +148,8 @@ class Estate:
     def landed(cls, spark: SparkSession, landing: str, source_dir: str) -> "Estate":
         """An estate whose catalog tables come from a landing folder.
 
-        Tables landed by ``catalog_snapshot_ingest`` are already validated
-        and de-duplicated, so they are read as they are: filters reach the
-        scan and no de-duplicating shuffle runs.  Other tables still come
-        from ``source_dir``.
+        Tables landed by ``catalog_snapshot_ingest`` are validated.  Other
+        tables still come from ``source_dir``.
         """
         return cls(spark, source_dir, landing=landing)
 
@@ -186,24 +164,12 @@ class Estate:
                 columns = [f.name for f in schema_of(name).fields]
                 self._cache[name] = self.spark.read.schema(schema_of(name)).parquet(path).select(*columns)
             else:
-                self._cache[name] = load(self.spark, self.source_dir, name)
+                self._cache[name] = read_raw(self.spark, self.source_dir, name)
         return self._cache[name]
 
-    def materialize(self, *names: str) -> "Estate":
-        """Read and de-duplicate ``names`` once, into the shared checkpoint folder.
-
-        A run that feeds many reports from the same tables then scans and
-        de-duplicates each table once instead of once per report.
-        """
-        from estatelens.session import cut_lineage
-
-        for name in names:
-            self._cache[name] = cut_lineage(self.table(name))
-        return self
-
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name in ("spark", "source_dir", "landing"):
             raise AttributeError(name)
-        if name in SCHEMAS or name in KEYS:
+        if name in SCHEMAS:
             return self.table(name)
         raise AttributeError(name)

@@ -24,16 +24,21 @@ from estatelens.sources.tables import schema_of
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A table of the snapshot folder read as a file stream with its declared schema."""
-    reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema_of(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(_either(source_dir, name))
 
 
 def read_stream_like(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A table without a declared schema read as a file stream (schema from the file)."""
     schema = spark.read.parquet(table_path(source_dir, name)).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+    return spark.readStream.schema(schema).parquet(_either(source_dir, name))
+
+
+def _either(source_dir: str, name: str) -> str:
+    """A pattern that streams a table stored as one file as well as one stored as a folder of part files."""
+    return f"{source_dir}/{name}.parque[t]"
 
 
 # Layout of the tables and state these jobs keep; a new layout starts from new folders.
