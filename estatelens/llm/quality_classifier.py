@@ -1,7 +1,7 @@
 """Document quality from n-grams: a linear support vector machine on naive Bayes features.
 
-A document's features are the distinct one- and two-token n-grams it holds, each
-hashed to one of 2^18 slots and scaled by the log ratio of the slot's counts in
+A document's features are the distinct one- and two-token n-grams it holds, and
+whether any follows itself, each hashed to one of 2^18 slots and scaled by the log ratio of the slot's counts in
 good and bad documents.  Dual coordinate descent fits the hinge loss, and a
 sigmoid fitted on rows kept out of that turns margins into scores from 0 to 1.
 """
@@ -22,6 +22,7 @@ from estatelens.session import ship_package
 
 SLOTS = 2**18
 TOKEN = re.compile(rb"[0-9A-Za-z_\x80-\xff]+|[^0-9A-Za-z_\x80-\xff\s]+")
+TWICE = np.array([2**63], np.uint64)  # stands for all n-grams said twice in a row
 GOOD = 0.7  # scores from here on mean good quality
 
 
@@ -37,7 +38,9 @@ def slots(text: bytes | None, hashes: WordHashes) -> np.ndarray:
     """Distinct slots of a text's n-grams."""
     tokens = TOKEN.findall(text or b"")
     ids = np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))
-    grams = np.concatenate([ids, mixed(ids[:-1] * np.uint64(3) + ids[1:])])
+    pairs = mixed(ids[:-1] * np.uint64(3) + ids[1:])
+    twice = (ids[:-1] == ids[1:]).any() or (pairs[:-2] == pairs[2:]).any()
+    grams = np.concatenate([ids, pairs, TWICE[: int(twice)]])
     return np.unique((grams >> np.uint64(46)).astype(np.int32))
 
 
@@ -109,16 +112,15 @@ def _unit(values: np.ndarray) -> np.ndarray:
 
 
 def _sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from margins to labels, each class weighted alike."""
+    """Slope and offset of the logistic curve from margins to the chance of label 1."""
     good = labels == 1
     target = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
-    weight = np.where(good, 0.5 / good.sum(), 0.5 / (~good).sum())
     x = np.stack([margins, np.ones(len(margins))])
     at = np.array([1.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(at @ x, -30, 30)))
-        hessian = (x * (weight * p * (1 - p))) @ x.T + 1e-4 * np.eye(2)
-        step = np.linalg.solve(hessian, x @ (weight * (p - target)) + 1e-4 * (at - [1.0, 0.0]))
+        hessian = (x * (p * (1 - p))) @ x.T / len(margins) + 1e-4 * np.eye(2)
+        step = np.linalg.solve(hessian, x @ (p - target) / len(margins) + 1e-4 * (at - [1.0, 0.0]))
         at = at - np.clip(step, -2, 2)
     return float(max(at[0], 1e-3)), float(at[1])
 
