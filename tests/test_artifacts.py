@@ -6,7 +6,7 @@ import io
 import zipfile
 
 from estatelens.sources import artifacts as art
-from estatelens.sources.tables import load
+from estatelens.sources.tables import read_raw
 
 FILES = "server_id bigint, origin string, path string, folder string, size_bytes bigint, modified_time timestamp, content binary"
 
@@ -81,7 +81,7 @@ def test_file_scan_filters_and_dedupes(spark):
 
 
 def test_every_package_artifact_is_keyed_once(spark, sf_mid):
-    arts = art.artifacts(load(spark, sf_mid, "package_files"))
+    arts = art.artifacts(read_raw(spark, sf_mid, "package_files"))
     assert arts.count() == arts.select("server_id", "origin", "path").distinct().count()
     assert arts.count() == arts.select("artifact_id").distinct().count()
 

@@ -8,7 +8,7 @@ from collections import Counter
 from estatelens.jobs import JOBS
 from estatelens.operators import packages as pk
 from estatelens.sources import artifacts as art
-from estatelens.sources.tables import load, read_raw
+from estatelens.sources.tables import read_raw, read_raw
 
 PATTERNS = [
     re.compile(r'(password|pwd)\s*=\s*[^;"\r\n]+', re.IGNORECASE),
@@ -44,7 +44,7 @@ def test_secret_exposure_counts(spark, sf_mid):
 
 
 def test_connection_targets(spark, sf_mid):
-    nodes = pk.shred_packages(art.packages(load(spark, sf_mid, "package_files")))
+    nodes = pk.shred_packages(art.packages(read_raw(spark, sf_mid, "package_files")))
     conns = [r for r in pk.package_connections(nodes).collect() if r["server"] is not None]
     packages = {}
     for r in conns:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict, deque
 
 from estatelens.operators import graphs
-from estatelens.sources.tables import load
+from estatelens.sources.tables import read_raw
 
 
 def bfs_closure(edges):
@@ -39,7 +39,7 @@ def test_closure_with_cycle_and_self_loop(spark):
 
 
 def test_dependency_closure_matches_search(spark, sf_mid):
-    deps = load(spark, sf_mid, "sql_dependencies")
+    deps = read_raw(spark, sf_mid, "sql_dependencies")
     edges = [
         ((r["server_id"], r["database_id"]), r["referenced_id"], r["referencing_id"])
         for r in deps.collect()
@@ -56,7 +56,7 @@ def test_dependency_closure_matches_search(spark, sf_mid):
 
 
 def test_role_closure_matches_search(spark, sf_mid):
-    principals = load(spark, sf_mid, "sql_principals").filter("database_id is not null").collect()
+    principals = read_raw(spark, sf_mid, "sql_principals").filter("database_id is not null").collect()
     ids = {(r["server_id"], r["database_id"], r["principal_id"]) for r in principals}
     edges = [
         ((r["server_id"], r["database_id"]), r["principal_id"], role)
@@ -67,7 +67,7 @@ def test_role_closure_matches_search(spark, sf_mid):
     want = bfs_closure(edges)
     got = {
         ((r["server_id"], r["database_id"]), r["member_principal_id"], r["role_principal_id"]): r["depth"]
-        for r in graphs.role_membership_closure(load(spark, sf_mid, "sql_principals")).collect()
+        for r in graphs.role_membership_closure(read_raw(spark, sf_mid, "sql_principals")).collect()
     }
     assert got == want
 
@@ -92,7 +92,7 @@ def test_load_levels(spark):
 
 
 def test_load_levels_match_search(spark, sf_mid):
-    objects = load(spark, sf_mid, "sql_objects")
+    objects = read_raw(spark, sf_mid, "sql_objects")
     rows = objects.select("server_id", "database_id", "object_id", "type", "parent_object_id", "referenced_object_id").collect()
     tables = {(r["server_id"], r["database_id"], r["object_id"]) for r in rows if r["type"].strip() == "U"}
     refs = defaultdict(set)

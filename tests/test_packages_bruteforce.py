@@ -10,7 +10,7 @@ import pytest
 from estatelens.operators import packages as pk
 from estatelens.operators.package_xml import attr, shred
 from estatelens.sources import artifacts as art
-from estatelens.sources.tables import load
+from estatelens.sources.tables import read_raw
 
 DTS = "www.microsoft.com/SqlServer/Dts"
 CODE = re.compile(r"(?:using|Imports|public|class|void|Sub |Function )", re.IGNORECASE)
@@ -63,7 +63,7 @@ def walk_scripts(nodes):
 
 @pytest.fixture(scope="module")
 def corpus(spark, sf_mid):
-    packages = art.packages(load(spark, sf_mid, "package_files")).select("server_id", "origin", "path", "text").cache()
+    packages = art.packages(read_raw(spark, sf_mid, "package_files")).select("server_id", "origin", "path", "text").cache()
     parsed = {}
     for r in packages.collect():
         try:

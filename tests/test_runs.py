@@ -87,10 +87,10 @@ def test_etl_run_and_artifact_summary_laws(spark, sf_small):
 def test_redacted_copies_are_redactions_of_the_artifacts(spark, sf_small):
     from estatelens.functions.text import redact
     from estatelens.sources import artifacts as art
-    from estatelens.sources.tables import load
+    from estatelens.sources.tables import read_raw
 
     stored = JOBS["store_redacted_artifacts"](spark, sf_small)
-    source = art.artifacts(load(spark, sf_small, "package_files")).select(
+    source = art.artifacts(read_raw(spark, sf_small, "package_files")).select(
         "server_id", "origin", "path", redact(F.col("text")).alias("want")
     )
     joined = stored.join(source, ["server_id", "origin", "path"], "full_outer")
@@ -148,10 +148,10 @@ def test_mining_writes_no_raw_nodes_and_only_redacted_text(spark, sf_mid):
 
     from estatelens.functions.text import redact
     from estatelens.plans import mining
-    from estatelens.sources.tables import load
+    from estatelens.sources.tables import read_raw
 
     work = os.path.join(tempfile.mkdtemp(prefix="mine-"), "run")
-    mined = mining.mine(spark, load(spark, sf_mid, "package_files"), work)
+    mined = mining.mine(spark, read_raw(spark, sf_mid, "package_files"), work)
     assert sorted(os.listdir(work)) == ["findings", "packages", "parse_errors"]
     for name in mining.FINDINGS:
         df = mined[name]
