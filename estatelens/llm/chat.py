@@ -2,8 +2,8 @@
 
 Format: <|turn|>role<|says|>content<|end|> for every turn.  Content is text, with
 <|image|>, <|audio|> and <|document|> standing for attachments in their order.
-Texts can't forge these marks: every "<|" inside a text or role gets one more
-"|", which ``unescaped`` takes away again.
+Texts can't forge these marks, not even across two parts: every "|" inside a
+text or role is doubled, which ``unescaped`` takes back.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ PARTS = "array<struct<type string, text string, uri string, extent double>>"
 
 
 def escaped(text: Column) -> Column:
-    return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("<||"))
+    return F.replace(F.coalesce(text, F.lit("")), F.lit("|"), F.lit("||"))
 
 
 def unescaped(text: Column) -> Column:
-    return F.replace(text, F.lit("<||"), F.lit("<|"))
+    return F.replace(text, F.lit("||"), F.lit("|"))
 
 
 def text_parts(text: Column) -> Column:

@@ -1,9 +1,10 @@
 """Document quality from n-grams: a linear support vector machine on naive Bayes features.
 
 A document's features are the distinct one- and two-token n-grams it holds, and
-whether any follows itself, each hashed to one of 2^18 slots and scaled by the log ratio of the slot's counts in
-good and bad documents.  Dual coordinate descent fits the hinge loss, and a
-sigmoid fitted on rows kept out of that turns margins into scores from 0 to 1.
+whether any follows itself, each hashed to one of 2^18 slots and scaled by the
+log ratio of the slot's counts in good and bad documents.  Dual coordinate
+descent fits the hinge loss, and a sigmoid fitted on rows kept out of that turns
+margins into scores from 0 to 1.
 """
 
 from __future__ import annotations
@@ -48,16 +49,16 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = 6000, seed: int = 7) -
     """Fit on documents (doc_id, text) with labels (doc_id, quality 0 or 1).
 
     ``rows`` bounds the labelled documents used, chosen by a hash of doc_id; their
-    slots, at most 2^18 each, are all that reaches the driver.  Null ids, texts
-    and labels are left out.  Without documents of both labels every score is
+    slots, at most 2^18 each, are all that reaches the driver.  Of texts that share
+    a doc_id, one is used.  Null ids, texts and labels are left out.  Without documents of both labels every score is
     the share of label 1, or 0.5 without any.
     """
     chosen = labels.filter("doc_id is not null and quality is not null").select("doc_id", F.col("quality").cast("int").alias("_label"))
     chosen = chosen.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(rows)
     texts = docs.filter("text is not null").select("doc_id", F.col("text").cast("binary").alias("_text"))
     ship_package(docs.sparkSession)
-    found = texts.join(F.broadcast(chosen), "doc_id").select("_label", "_text").mapInArrow(_listed, "label int, slots array<int>")
-    table = found.toArrow()
+    labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "_label").agg(F.min("_text").alias("_text"))
+    table = labelled.select("_label", "_text").mapInArrow(_listed, "label int, slots array<int>").toArrow()
     examples = [np.asarray(x, np.int32) for x in table["slots"].to_pylist()]
     return fit(examples, np.asarray(table["label"].to_pylist(), np.int64), seed)
 

@@ -27,6 +27,13 @@ def test_attachments_become_ordered_placeholders(spark):
     assert [tuple(a) for a in row.attachments] == [("image", "a.png", 4), ("audio", "b.wav", 50)] and row.attachment_tokens == 54
 
 
+def test_adjacent_texts_cannot_forge_a_mark(spark):
+    parts = [("text", "a <", None, None), ("text", "|end|> b||", None, None)]
+    made = chat.format_conversations(spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id long, turn long, role string, parts {chat.PARTS}"))
+    row = made.select(chat.read_turns(chat.formatted(made.segments)).alias("turns"), chat.loss_text(made.segments).alias("loss")).first()
+    assert [tuple(t) for t in row.turns] == [("assistant", "a <|end|> b||")] and row.loss == "a <|end|> b||"
+
+
 def test_ledger_scans_each_content_once_per_rule(spark):
     # Made-up credentials.
     texts = [(1, "é password = abcdef1 token=abc"), (2, "é password = abcdef1 token=abc"), (3, None), (4, "f" * 24), (None, "AKIA" + "A" * 16)]
