@@ -138,8 +138,9 @@ def foreign_key_load_order(objects: DataFrame) -> DataFrame:
         table_ids.join(out_degree.withColumnRenamed("child", "object_id"), [*SCOPE, "object_id"], "left_anti")
         .withColumn("load_level", F.lit(0))
     )
-    newest = levels
+    newest, rounds = levels, [levels]
     while newest.limit(1).count() > 0:
+        levels = _union(rounds)
         touched = edges.join(
             newest.select(*SCOPE, F.col("object_id").alias("parent")), [*SCOPE, "parent"], "left_semi"
         ).select(*SCOPE, "child").distinct()
@@ -157,7 +158,7 @@ def foreign_key_load_order(objects: DataFrame) -> DataFrame:
             .join(levels.select(*SCOPE, "object_id"), [*SCOPE, "object_id"], "left_anti")
         )
         newest = cut_lineage(candidate)
-        levels = cut_lineage(levels.unionByName(newest))
+        rounds.append(newest)
     return tables.join(levels, [*SCOPE, "object_id"], "left").select(
         *SCOPE, "object_id", "schema", "table_name", F.col("load_level").cast("int").alias("load_level")
     )

@@ -222,11 +222,11 @@ def package_sql_sources(nodes: DataFrame) -> DataFrame:
 
 def package_cdata_sql(packages: DataFrame, nodes: DataFrame) -> DataFrame:
     """SQL statements in CDATA sections of packages that parse."""
-    parsed = packages.select(*KEYS, "text").join(parse_errors(nodes).select(*KEYS), KEYS, "left_anti")
-    blocks = parsed.select(
+    blocks = packages.select(
         *KEYS, F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(CDATA_PATTERN), 1)).alias("pos", "block")
     ).select(*KEYS, (F.col("pos") + 1).cast("int").alias("ordinal"), strip_space(F.col("block")).alias("sql"))
-    return blocks.filter((F.char_length("sql") > 20) & F.col("sql").rlike(SQL_WORD_PATTERN)).select(
+    found = blocks.filter((F.char_length("sql") > 20) & F.col("sql").rlike(SQL_WORD_PATTERN))
+    return found.join(parse_errors(nodes).select(*KEYS), KEYS, "left_anti").select(
         *KEYS, "ordinal", redact(F.col("sql")).alias("sql_text")
     )
 

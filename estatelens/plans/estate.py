@@ -67,8 +67,8 @@ def secret_exposure_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 def job_package_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether packages named by jobs exist on disk or in the catalog."""
     est = Estate(spark, source_dir)
-    scanned = art.package_file_scan(est.package_files)
-    return es.job_package_coverage(est.agent_job_steps, scanned, est.ssis_projects)
+    on_disk = art.scan_filter(est.package_files)  # steps name packages by path, so no file is decoded
+    return es.job_package_coverage(est.agent_job_steps, on_disk, est.ssis_projects)
 
 
 def package_connection_targets(spark: SparkSession, source_dir: str) -> DataFrame:

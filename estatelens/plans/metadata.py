@@ -1,7 +1,7 @@
 """The metadata run: every catalog report for every server, database and schema.
 
 A run computes the reports from one set of loaded tables, writes each as a
-table (Parquet or quoted CSV) laid out by scope, and returns an audit of the
+table (Parquet, quoted CSV or tab-delimited text) laid out by scope, and returns an audit of the
 rows each report produced for each scope.  A report that fails is recorded
 and the others continue.  Output folders are taken as arguments and must be
 new; the registered jobs write under the session's shared checkpoint folder.
@@ -20,7 +20,7 @@ from estatelens.functions.text import redact_text
 from estatelens.operators import database as db
 from estatelens.operators import instance, scope
 from estatelens.operators import schema_reports as sr
-from estatelens.plans.sinks import write_report_csv
+from estatelens.plans.sinks import write_delimited, write_report_csv, write_table
 from estatelens.session import fresh_work_path, run_concurrently
 from estatelens.sources.tables import Estate
 
@@ -50,6 +50,36 @@ SERVER_REPORTS = ["server_version", "server_config", "linked_servers", "agent_jo
 DATABASE_REPORTS = ["db_principals", "role_members", "db_permissions", "object_summary"]
 
 
+# Order of a written report's rows inside each scope; the others have none.
+REPORT_ORDER = {
+    "linked_servers": ["name"],
+    "agent_jobs": ["job_name", "step_id"],
+    "server_logins": ["name"],
+    "database_summary": ["name"],
+    "db_principals": ["type_desc", "name"],
+    "role_members": ["role_name", "member_name"],
+    "db_permissions": ["principal", "permission_name"],
+    "object_summary": ["schema", "type_desc"],
+    "data_dictionary": ["table_name", "column_id"],
+    "primary_keys": ["table_name", "position"],
+    "tables_without_pk": ["row_count desc"],
+    "foreign_keys": ["child_table", "fk_name", "position"],
+    "index_definitions": ["table_name", "index_name"],
+    "check_constraints": ["table_name", "constraint_name"],
+    "procedure_code": ["sp_name"],
+    "function_code": ["function_name"],
+    "trigger_code": ["table_name", "trigger_name"],
+    "view_code": ["view_name"],
+    "table_sizes": ["total_mb desc"],
+    "extended_properties": ["object_name", "minor_id"],
+    "user_types": ["type_name"],
+}
+
+
+# Folder column of schema reports: the schema's name as the server compares it.
+SCHEMA_FOLDER = "schema_folder"
+
+
 def metadata_reports(
     est: Estate, databases: str | None = None, schemas: str | None = None
 ) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
@@ -91,12 +121,18 @@ def _scope_columns(report: str) -> list[str]:
     return ["server_id", "database_id"]
 
 
-def _write_report(df: DataFrame, path: str, report: str, fmt: str) -> None:
-    cols = _scope_columns(report)
+def write_report(df: DataFrame, path: str, report: str, fmt: str) -> None:
+    """Write a report in its stated order, laid out by server, database and schema as far as it has them."""
+    cols, order = _scope_columns(report), REPORT_ORDER.get(report)
+    if report in SCHEMA_REPORT_COLUMN:
+        df = df.withColumn(SCHEMA_FOLDER, name_key(SCHEMA_REPORT_COLUMN[report]))
+        cols = [*cols, SCHEMA_FOLDER]
     if fmt == "csv":
-        write_report_csv(df, path, partition_by=cols)
+        write_report_csv(df, path, order, cols)
+    elif fmt == "delimited":
+        write_delimited(df, path, sep="\t", order=order, partition_by=cols)
     else:
-        df.hint("rebalance", *cols).write.partitionBy(*cols).parquet(path)
+        write_table(df, path, cols, order)
 
 
 def _report_counts(
@@ -107,10 +143,10 @@ def _report_counts(
     An empty report writes no data files; reading with the known schema
     makes it an empty table rather than an error.
     """
-    if fmt == "csv":
+    if fmt != "parquet":
         written = spark.read.schema(schema).option("header", True).option("multiLine", True).option(
             "escape", '"'
-        ).csv(path)
+        ).option("sep", "," if fmt == "csv" else "\t").csv(path)
     else:
         written = spark.read.schema(schema).parquet(path)
     if report in SERVER_REPORTS:
@@ -150,7 +186,8 @@ def run_reports(
 
     ``outcomes`` has one (report, status, error, seconds, path) tuple per
     report; a failing report is recorded there and does not stop the others.
-    Free text is redacted before it is written, in either format.
+    ``fmt`` is parquet, csv (every field quoted) or delimited (tabs, quoted
+    where needed).  Free text is redacted before it is written in any of them.
     Up to ``parallel`` reports are written at once: each is its own Spark
     job, and concurrent jobs keep the executors busy while small reports
     finish.
@@ -163,7 +200,7 @@ def run_reports(
         path = f"{out}/{name}"
         started = time.time()
         try:
-            _write_report(redact_text(df, keep=set(_scope_columns(name))), path, name, fmt)
+            write_report(redact_text(df, keep=set(_scope_columns(name))), path, name, fmt)
             return name, "OK", None, time.time() - started, path
         except Exception as exc:  # a failed report is recorded, the run goes on
             return name, "ERROR", str(exc), time.time() - started, path
@@ -295,13 +332,14 @@ def report_output_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     return output_paths(est.sql_instances, dbs, found)
 
 
-def report_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_csv_export(spark: SparkSession, source_dir: str, fmt: str = "csv") -> DataFrame:
     """Every catalog report as quoted UTF-8 CSV with a header, laid out by scope.
 
+    With ``fmt`` "delimited" the files are plain tab-delimited text instead.
     Free text is redacted before it is written.  Returns rows per report and
-    scope as read back from the CSV files.
+    scope as read back from the files.
     """
-    audit, _ = run_reports(spark, Estate(spark, source_dir), fresh_work_path(spark, "csv"), fmt="csv")
+    audit, _ = run_reports(spark, Estate(spark, source_dir), fresh_work_path(spark, "csv"), fmt=fmt)
     return audit
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from estatelens.functions.text import redact, redact_text
 from estatelens.operators import etl, jobs
 from estatelens.operators import packages as pk
+from estatelens.plans.sinks import write_table, write_text_reports
 from estatelens.session import fresh_work_path, run_concurrently
 from estatelens.sources import artifacts as art
 from estatelens.sources.tables import Estate
@@ -27,6 +28,21 @@ KEYS = ["server_id", "origin", "path"]
 FINDINGS = ["connections", "sql_tasks", "sql_sources", "cdata_sql", "scripts", "dataflow_components"]
 
 
+# Order of a written report's rows inside each server; the others have none.
+REPORT_ORDER = {
+    "environment_variables": ["folder_name", "environment_name", "variable_name"],
+    "project_parameters": ["folder_name", "project_name", "parameter_name"],
+    "package_inventory": ["folder_name", "project_name", "package_name"],
+    "execution_history": ["start_time desc"],
+    "project_list": ["folder_name", "project_name"],
+    "legacy_package_inventory": ["folder", "package_name"],
+    "job_steps": ["job_name", "step_id"],
+    "ssis_job_steps": ["job_name", "step_id"],
+    "tsql_job_steps": ["job_name", "step_id"],
+    "shell_job_steps": ["job_name", "step_id"],
+}
+
+
 def mine(spark: SparkSession, package_files: DataFrame, work: str, parallel: int = 8) -> dict[str, DataFrame]:
     """Parse every package once and write what mining keeps; return the written tables.
 
@@ -40,6 +56,7 @@ def mine(spark: SparkSession, package_files: DataFrame, work: str, parallel: int
     packages = artifacts.filter(F.col("is_package"))
     nodes = pk.shred_packages(packages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        nodes.count()  # computed once, before several jobs read it
         findings = {
             "connections": pk.package_connections(nodes),
             "sql_tasks": pk.package_sql_tasks(nodes),
@@ -55,7 +72,7 @@ def mine(spark: SparkSession, package_files: DataFrame, work: str, parallel: int
             for name, df in findings.items()
         ]
         writes.append(lambda: pk.parse_errors(nodes).write.parquet(f"{work}/parse_errors"))
-        writes.append(lambda: packages.select(*KEYS).distinct().write.parquet(f"{work}/packages"))
+        writes.append(lambda: nodes.select(*KEYS).distinct().write.parquet(f"{work}/packages"))
         run_concurrently(writes, parallel)
     finally:
         nodes.unpersist()
@@ -91,10 +108,7 @@ def package_mining_run(spark: SparkSession, source_dir: str) -> DataFrame:
     mined = mine(spark, Estate(spark, source_dir).package_files, work)
     run_concurrently(
         [
-            lambda: render_reports(parsed_packages(mined), mined)
-            .hint("rebalance", "server_id", "report")
-            .write.partitionBy("server_id", "report")
-            .parquet(f"{work}/reports"),
+            lambda: write_text_reports(render_reports(parsed_packages(mined), mined), f"{work}/reports"),
             lambda: redacted_artifacts(mined["artifacts"])
             .hint("rebalance", "origin")
             .write.partitionBy("origin")
@@ -250,9 +264,9 @@ def etl_export_run(spark: SparkSession, source_dir: str) -> DataFrame:
         "job_package_paths": jobs.job_package_paths(est.agent_job_steps),
     }
     writes = [
-        lambda n=name, d=df: redact_text(d, keep={"server_id"}).hint("rebalance", "server_id").write.partitionBy(
-            "server_id"
-        ).parquet(f"{work}/reports/{n}")
+        lambda n=name, d=df: write_table(
+            redact_text(d, keep={"server_id"}), f"{work}/reports/{n}", ["server_id"], REPORT_ORDER.get(n)
+        )
         for name, df in catalog_reports.items()
     ]
     mined_tables = mine(spark, est.package_files, work)

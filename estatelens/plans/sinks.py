@@ -1,23 +1,36 @@
-"""Writing reports: quoted CSV, plain delimited text and rendered text reports.
+"""Writing reports: tables, quoted CSV, plain delimited text and rendered text reports.
 
 Sinks write into new folders (they never overwrite).  Ordered output uses a
 range partitioning on the layout columns and the sort keys, so a large scope
 is split over several tasks and files while the files stay in order; the
-sort itself happens per partition.
+sort itself happens per partition.  A sort key is a column name, followed by
+" desc" for descending order, which puts nulls last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _sort_key(key: str) -> Column:
+    name, _, descending = key.partition(" ")
+    return F.desc_nulls_last(name) if descending else F.asc(name)
 
 
 def _arranged(df: DataFrame, order: list[str] | None, partition_by: list[str] | None) -> DataFrame:
-    keys = [*(partition_by or []), *(order or [])]
+    keys = [_sort_key(k) for k in [*(partition_by or []), *(order or [])]]
     if not keys:
         return df
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
+def write_table(df: DataFrame, path: str, partition_by: list[str], order: list[str] | None = None) -> None:
+    """Parquet with a folder per scope.  Each file is in order; a large scope may take several."""
+    keys = [_sort_key(k) for k in [*partition_by, *(order or [])]]
+    df.hint("rebalance", *partition_by).sortWithinPartitions(*keys).write.partitionBy(*partition_by).parquet(path)
+
+
 def write_report_csv(
     df: DataFrame, path: str, order: list[str] | None = None, partition_by: list[str] | None = None
 ) -> None:
@@ -43,13 +56,21 @@ def write_report_csv(
 
 
 def write_delimited(
-    df: DataFrame, path: str, sep: str = ",", header: bool = True, order: list[str] | None = None
+    df: DataFrame,
+    path: str,
+    sep: str = ",",
+    header: bool = True,
+    order: list[str] | None = None,
+    partition_by: list[str] | None = None,
 ) -> None:
     """Comma- or tab-separated text, with or without a header, quoted only where needed."""
+    writer = _arranged(df, order, partition_by).write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     (
-        _arranged(df, order, None)
-        .write.option("sep", sep)
+        writer.option("sep", sep)
         .option("header", header)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -57,6 +78,11 @@ def write_delimited(
 
 
 def write_text_reports(lines: DataFrame, path: str) -> None:
-    """Rendered report lines (see ``mining.render_reports``) as text files per server and report."""
-    ordered = _arranged(lines, ["origin", "path", "line_no"], ["server_id", "report"])
+    """Rendered report lines (see ``mining.render_reports``) as text files per server and report.
+
+    A line naming the package comes before the package's own lines.
+    """
+    heading = F.when(F.col("line_no") == 1, F.concat(F.lit("== "), "origin", F.lit(": "), "path", F.lit("\n"))).otherwise(F.lit(""))
+    keys = ["server_id", "report", "origin", "path"]
+    ordered = lines.withColumn("line", F.concat(heading, "line")).repartition(*keys).sortWithinPartitions(*keys, "line_no")
     ordered.select("server_id", "report", "line").write.partitionBy("server_id", "report").text(path)
