@@ -196,15 +196,19 @@ def _batch(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, schema=NODE_SCHEMA)
 
 
-def shred_batches(batches: Iterator[pa.RecordBatch], flush_rows: int = 20000) -> Iterator[pa.RecordBatch]:
+def shred_batches(
+    batches: Iterator[pa.RecordBatch], flush_rows: int = 20000, flush_chars: int = 64_000_000
+) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: artifact rows in, element rows out.
 
     An artifact that does not parse gives one row with ``node_id`` NULL and
-    ``parse_error`` set; one bad file never stops the others.
+    ``parse_error`` set; one bad file never stops the others.  Rows go out
+    after ``flush_rows`` of them or ``flush_chars`` of package text.
     """
     for batch in batches:
         cols = batch.to_pydict()
         out: list[dict] = []
+        chars = 0
         for server_id, origin, path, text in zip(cols["server_id"], cols["origin"], cols["path"], cols["text"]):
             key = {"server_id": server_id, "origin": origin, "path": path}
             try:
@@ -213,8 +217,9 @@ def shred_batches(batches: Iterator[pa.RecordBatch], flush_rows: int = 20000) ->
                 out.append({**key, "parse_error": f"{type(exc).__name__}: {exc}"})
             else:
                 out.extend({**key, **node} for node in nodes)
-            if len(out) >= flush_rows:
+            chars += len(text or "")
+            if len(out) >= flush_rows or chars >= flush_chars:
                 yield _batch(out)
-                out = []
+                out, chars = [], 0
         if out:
             yield _batch(out)

@@ -148,17 +148,23 @@ def _unpack_one(server_id, path, content) -> list[tuple]:
     return rows or [(server_id, path, None, None, None, True)]
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack_batches(
+    batches: Iterator[pa.RecordBatch], flush_rows: int = 1024, flush_chars: int = 64_000_000
+) -> Iterator[pa.RecordBatch]:
+    """Archive rows in, member rows out, after ``flush_rows`` of them or ``flush_chars`` of text."""
     for batch in batches:
         cols = batch.to_pydict()
         out: list[tuple] = []
+        chars = 0
         for server_id, path, content in zip(cols["server_id"], cols["path"], cols["content"]):
-            out.extend(_unpack_one(server_id, path, content or b""))
-            if len(out) >= 1024:
+            members = _unpack_one(server_id, path, content or b"")
+            out.extend(members)
+            chars += sum(len(value) for member in members for value in member if isinstance(value, str))
+            if len(out) >= flush_rows or chars >= flush_chars:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, type=t.type) for c, t in zip(zip(*out), UNPACK_SCHEMA)], schema=UNPACK_SCHEMA
                 )
-                out = []
+                out, chars = [], 0
         if out:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, type=t.type) for c, t in zip(zip(*out), UNPACK_SCHEMA)], schema=UNPACK_SCHEMA
