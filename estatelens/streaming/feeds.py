@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators.etl import EXECUTION_COLUMNS
@@ -42,7 +42,7 @@ def _either(source_dir: str, name: str) -> str:
 
 
 # Layout of the tables and state these jobs keep; a new layout starts from new folders.
-STATE_LAYOUT = "layout-3"
+STATE_LAYOUT = "layout-4"
 
 
 def job_paths(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
@@ -140,9 +140,7 @@ def merge_executions(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge landed execution rows into the keyed current-state table.
 
     The newest landed_at wins whatever the arrival order; ``seen`` keeps the
-    distinct landed_at values, so repeated deliveries are counted once.  Only
-    executions present in the batch are re-aggregated: the rest of the state
-    is carried over by an anti join on the batch's keys.
+    distinct landed_at values, so repeated deliveries are counted once.
     """
     incoming = batch.select(
         "server_id",
@@ -152,12 +150,30 @@ def merge_executions(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
     if state is None:
         return _reduce_versions(incoming)
-    keys = ["server_id", "execution_id"]
-    touched = batch.select(*keys).distinct()
-    current = state.select(*keys, "r", "seen")
-    untouched = current.join(touched, keys, "left_anti")
-    changed = _reduce_versions(incoming.unionByName(current.join(touched, keys, "left_semi")))
-    return untouched.unionByName(changed.select(*keys, "r", "seen"))
+    return _reduce_versions(incoming.unionByName(state.select("server_id", "execution_id", "r", "seen")))
+
+
+# Execution ids of one server that are stored, and rewritten, together.
+IDS_PER_PIECE = 1_000_000
+
+
+def _piece(ids: int) -> Column:
+    """The piece of the state that holds a row's execution."""
+    return F.concat_ws("-", F.lit("ids"), F.col("server_id").cast("string"), F.expr(f"cast(execution_id div {ids} as string)"))
+
+
+def state_pieces(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """(piece, folder): where each piece of the state stands after a batch."""
+    path = committed(spark, f"{root}/pieces/batch={batch_id}") if batch_id >= 0 else None
+    if path is None:
+        return spark.createDataFrame([], "piece string, folder string")
+    return spark.read.schema("piece string, folder string").parquet(path)
+
+
+def _read_pieces(pieces: DataFrame) -> DataFrame | None:
+    """The state's rows in the given pieces; None without any.  Only the pieces' folder names reach the driver."""
+    folders = [f"{row.folder}/piece={row.piece}" for row in pieces.collect()]
+    return pieces.sparkSession.read.parquet(*folders) if folders else None
 
 
 def _state(root: str, batch_id: int) -> str:
@@ -189,13 +205,15 @@ def daily_deltas(previous: DataFrame | None, merged: DataFrame, batch: DataFrame
     return now.unionByName(before)
 
 
-def merge_stream(stream: DataFrame, root: str, checkpoint: str) -> int | None:
+def merge_stream(stream: DataFrame, root: str, checkpoint: str, ids_per_piece: int = IDS_PER_PIECE) -> int | None:
     """Run the merge stream; return the id of the last committed batch (or None).
 
-    Batch k merges the committed state of batch k-1 with its rows and writes
-    the result once as the state of batch k (``write_once``), together with
-    the daily package counts updated by that batch's deltas, then records k
-    in the batch log.  A replayed batch finds its committed pieces and writes
+    The state is stored in pieces of ``ids_per_piece`` execution ids of a
+    server, a number that must stay the same for one ``root``.  Batch k reads
+    and writes only the pieces its rows fall into, lists them with the pieces
+    that stand from earlier batches, updates the daily package counts by its
+    deltas, and then records k in the batch log.  Everything is written once
+    (``write_once``): a replayed batch finds its committed parts and writes
     nothing, so replays and restarts are idempotent and nothing is deleted.
     """
     from estatelens.operators.executions import fold_daily
@@ -203,14 +221,26 @@ def merge_stream(stream: DataFrame, root: str, checkpoint: str) -> int | None:
     spark = stream.sparkSession
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        previous_path = committed(spark, _state(root, batch_id - 1)) if batch_id > 0 else None
-        previous = spark.read.parquet(previous_path) if previous_path else None
-        state_path = write_once(merge_executions(previous, batch), _state(root, batch_id))
-        merged = spark.read.parquet(state_path)
-        daily_path = committed(spark, _daily(root, batch_id - 1)) if batch_id > 0 else None
-        daily = spark.read.parquet(daily_path) if daily_path else None
-        write_once(fold_daily(daily, daily_deltas(previous, merged, batch)), _daily(root, batch_id))
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(f"{root}/batches")
+        batch = batch.persist()
+        try:
+            before = state_pieces(spark, root, batch_id - 1)
+            touched = batch.select(_piece(ids_per_piece).alias("piece")).distinct()
+            previous = _read_pieces(before.join(touched, "piece", "left_semi"))
+            changed = merge_executions(previous, batch).withColumn("piece", _piece(ids_per_piece))
+            folder = write_once(changed, _state(root, batch_id), ["piece"])
+            pieces = before.join(touched, "piece", "left_anti").unionByName(touched.withColumn("folder", F.lit(folder)))
+            write_once(pieces, f"{root}/pieces/batch={batch_id}")
+
+            merged = _read_pieces(state_pieces(spark, root, batch_id).join(touched, "piece", "left_semi"))
+            daily_path = committed(spark, _daily(root, batch_id - 1)) if batch_id > 0 else None
+            daily = spark.read.parquet(daily_path) if daily_path else None
+            if merged is not None:
+                daily = fold_daily(daily, daily_deltas(previous, merged, batch))
+            if daily is not None:
+                write_once(daily, _daily(root, batch_id))
+            spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(f"{root}/batches")
+        finally:
+            batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(commit)
@@ -233,11 +263,13 @@ def _last_commit(spark: SparkSession, root: str) -> int | None:
 
 
 def current_executions(spark: SparkSession, root: str) -> DataFrame | None:
-    """The merged execution table as of the last committed batch."""
+    """The merged execution table as of the last committed batch; None while it holds nothing."""
     last = _last_commit(spark, root)
     if last is None:
         return None
-    state = spark.read.parquet(committed(spark, _state(root, last)))
+    state = _read_pieces(state_pieces(spark, root, last))
+    if state is None:
+        return None
     return state.select(
         "server_id",
         "execution_id",
@@ -260,11 +292,12 @@ def execution_history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def current_daily(spark: SparkSession, root: str) -> DataFrame | None:
-    """The daily package counts as of the last committed batch."""
+    """The daily package counts as of the last committed batch; None while there are none."""
     last = _last_commit(spark, root)
     if last is None:
         return None
-    return spark.read.parquet(committed(spark, _daily(root, last)))
+    path = committed(spark, _daily(root, last))
+    return spark.read.parquet(path) if path else None
 
 
 def execution_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
