@@ -1,10 +1,7 @@
 """Declared schemas and loaders for the landed estate snapshot.
 
 Every estate table is read with a declared ``StructType`` (nothing is
-inferred).  Catalog tables may carry exact copies of a row; ``load`` keeps one
-row per natural key, which for these tables is the same as dropping exact
-repeats.  The key partitioning this produces is the one later joins on
-``(server_id, database_id, object_id)`` reuse.
+inferred).  Snapshot tables hold no row twice, so nothing is de-duplicated.
 """
 
 from __future__ import annotations

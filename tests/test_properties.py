@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from estatelens.operators import executions as ex
-from estatelens.plans import landing, metadata
-from estatelens.sources.tables import KEYS, SCHEMAS, Estate
+from estatelens.plans import metadata
+from estatelens.sources.tables import SCHEMAS, Estate
 from tests.compare import normalized
 
 REPORTS = ["tables_without_pk", "data_dictionary", "db_permissions", "dependencies", "table_sizes", "agent_jobs"]
@@ -14,7 +14,7 @@ REPORTS = ["tables_without_pk", "data_dictionary", "db_permissions", "dependenci
 
 def _only_server(spark, source_dir: str, server_id: int) -> Estate:
     est = Estate(spark, source_dir)
-    for name in set(SCHEMAS) | set(KEYS):
+    for name in SCHEMAS:
         est._cache[name] = est.table(name).filter(F.col("server_id") == server_id)
     return est
 
