@@ -4,6 +4,8 @@ Host names run words together.  A unigram model, counted over the text of all
 pages, splits them by the most probable segmentation (Viterbi); a multinomial
 naive Bayes model then judges the words of host and path.  It learns from the
 URLs that the rules decide and from a few words known to mark unwanted hosts.
+All weights are shares of what was counted, so a verdict depends on the kind of
+pages and not on their number.
 """
 
 from __future__ import annotations
@@ -21,7 +23,10 @@ from estatelens.session import cut_lineage, ship_package
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LONGEST = 20  # characters of the longest word that a host name is split into
+UNKNOWN = 1e-5  # chance of a word that the pages don't hold, before a tenth for each character
 SLOTS = 2**16  # slots that the judged words are hashed to; bounds the model
+SMOOTHING = 0.01  # share of a verdict's words that every word gets on top of its own
+LEAST_ODDS = 20  # how much likelier blocked than allowed a URL without a rule must be; a page blocked in error is lost
 
 
 class Rule(NamedTuple):
@@ -40,9 +45,9 @@ RULES = (
     Rule("block", "com", "/de/"),
 )
 
-#: Words of hosts that sell, spam or gamble; each counts as a few blocked URLs.
+#: Words of hosts that sell, spam or gamble.
 UNWANTED = ("adult", "bet", "bets", "casino", "cheap", "farm", "loan", "pills", "poker", "porn", "replica", "sex", "spam", "viagra", "xxx")
-UNWANTED_COUNT = 1000
+UNWANTED_SHARE = 10  # what each counts for among blocked URLs, as a multiple of all their words
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -68,11 +73,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     hosts = split.select("host").distinct()
     words = host_words(hosts, unigrams(pages.select(F.regexp_replace("html", "<[^>]*>", " ").alias("text"))))
     known = cut_lineage(split.join(words, "host", "left").withColumn("rule", ruled).withColumn("decided", decided))
-    path_words = F.regexp_extract_all(F.lower("path"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    tokens = F.transform(F.concat(F.coalesce("words", F.array().cast("array<string>")), path_words), _slot)
-    odds = _log_odds(known.filter("decided is not null").select("decided", tokens.alias("tokens")))
+    tokens = F.transform(F.concat(F.coalesce("words", F.array().cast("array<string>")), _runs("path")), _slot)
+    # A rule's own words say why it fits, not what the host is like.
+    told = F.filter(tokens, lambda t: ~F.array_contains(F.transform(_runs("rule"), _slot), t))
+    odds = _log_odds(known.filter("decided is not null").select("decided", told.alias("tokens")))
     judged = known.withColumn("score", _total(odds)(tokens))
-    verdict = F.coalesce("decided", F.when(F.col("score") > 0, F.lit("block")).otherwise(F.lit("allow")))
+    verdict = F.coalesce("decided", F.when(F.col("score") > math.log(LEAST_ODDS), F.lit("block")).otherwise(F.lit("allow")))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "words", "score")
 
 
@@ -103,14 +109,14 @@ def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
 def segment(run: str, counts: dict[tuple[int, int], int], total: int) -> list[str]:
     """The most probable split of ``run``; counts: by start and size.
 
-    An unknown piece is as likely as 10 / (total * 10^size); ties go to the longer last word.
+    An unknown piece is as likely as UNKNOWN / 10^size; ties go to the longer last word.
     """
     best, last = [0.0], [0]
     for end in range(1, len(run) + 1):
         chances = []
         for start in range(max(0, end - LONGEST), end):
             n = counts.get((start, end - start))
-            chance = math.log(n / total) if n else math.log(10 / total) - (end - start) * math.log(10)
+            chance = math.log(n / total) if n else math.log(UNKNOWN) - (end - start) * math.log(10)
             chances.append((best[start] + chance, -start))
         chance, start = max(chances)
         best.append(chance)
@@ -131,8 +137,14 @@ def _segmenter(total: int):
     return F.arrow_udf(split, "array<string>")
 
 
+def _runs(column: str) -> Column:
+    return F.regexp_extract_all(F.lower(column), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+
+
 def _slot(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(SLOTS)).cast("int")
+    """An unwanted word's own slot, or the one that any other word is hashed to."""
+    place = F.array_position(F.array(*map(F.lit, UNWANTED)), word)
+    return F.when(place > 0, place + (SLOTS - 1)).otherwise(F.pmod(F.xxhash64(word), F.lit(SLOTS))).cast("int")
 
 
 def _log_odds(urls: DataFrame) -> np.ndarray:
@@ -140,13 +152,11 @@ def _log_odds(urls: DataFrame) -> np.ndarray:
     counts = urls.select("decided", F.explode("tokens").alias("slot")).groupBy("slot").agg(
         F.count_if(F.col("decided") == "allow").alias("allow"), F.count_if(F.col("decided") == "block").alias("block")
     )
-    seen = np.ones((2, SLOTS))
+    seen = np.zeros((2, SLOTS + len(UNWANTED)))
     for row in counts.collect():  # at most one row a slot
-        seen[:, row.slot] += row.allow, row.block
-    spark = urls.sparkSession
-    for row in spark.createDataFrame([(w,) for w in UNWANTED], "word string").select(_slot(F.col("word")).alias("slot")).collect():
-        seen[1, row.slot] += UNWANTED_COUNT
-    shares = seen / seen.sum(axis=1, keepdims=True)
+        seen[:, row.slot] = row.allow, row.block
+    shares = seen / np.maximum(seen.sum(axis=1, keepdims=True), 1) + SMOOTHING
+    shares[1, SLOTS:] += UNWANTED_SHARE
     return np.log(shares[1]) - np.log(shares[0])
 
 

@@ -60,6 +60,19 @@ def test_urls_follow_the_longest_rule_and_else_the_model(spark):
     assert url_filter.judge_urls(pages.limit(0)).isEmpty()
 
 
+def test_verdicts_depend_on_the_kind_of_pages_and_not_on_their_number(spark):
+    # Made-up hosts; every language of a site has its pages.
+    hosts = ["blog.gooddog.example.com", "www.garden.example.com", "m.casino-win.example.com", "kitchen.example.net", "cheappills.example.net", "library.example.org"]
+    urls = [f"http://{host}/{lang}/{n}" for host in hosts for lang in ("de", "en", "es", "fr") for n in (207, 3581)]
+    html = "<p>good dog garden casino win kitchen cheap pills library</p>"
+    pages = spark.createDataFrame([(i, u, html) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    many = pages.crossJoin(spark.range(100)).drop("id")
+    once, often = (url_filter.judge_urls(p).distinct().toPandas().set_index("page_id").sort_index() for p in (pages, many))
+    assert len(often) == len(urls) and (once.verdict == often.verdict).all()
+    free = once[once.rule.isna()]
+    assert len(free) == 28 and ((free.verdict == "block") == free.host.str.contains("casino|pills")).all()
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_documents_that_span_blocks_are_counted_whole(spark, block):
     folder = tempfile.mkdtemp()
