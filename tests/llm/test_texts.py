@@ -73,11 +73,25 @@ def test_verdicts_depend_on_the_kind_of_pages_and_not_on_their_number(spark):
     assert len(free) == 28 and ((free.verdict == "block") == free.host.str.contains("casino|pills")).all()
 
 
+@pytest.mark.parametrize("ranges", [True, False])
 @pytest.mark.parametrize("block", [1, 3, 1000])
-def test_documents_that_span_blocks_are_counted_whole(spark, block):
-    folder = tempfile.mkdtemp()
+def test_documents_that_span_blocks_are_counted_whole(spark, monkeypatch, block, ranges):
+    if not ranges:
+        monkeypatch.setattr(token_counts, "opens", lambda path: False)
+    folder = tempfile.mkdtemp(suffix=" 100%25 é#")
     for name, ids in {"a": [5, 6, 7, 8, 9, 0, 0, 4, 0], "b": [0, 1, 2, 3], "c": [], "d": [3]}.items():
         np.array(ids, "<u2").tofile(f"{folder}/{name}")
     rows = token_counts.token_counts(spark, folder, 0, block_tokens=block).collect()
     found = sorted((r.file[-1], r.document, r.first_token, r.n_tokens, r.ended) for r in rows)
     assert found == [("a", 0, 0, 5, True), ("a", 1, 6, 0, True), ("a", 2, 7, 1, True), ("b", 0, 0, 0, True), ("b", 1, 1, 3, False), ("d", 0, 0, 1, False)]
+
+
+def test_a_token_file_over_2_gb_is_counted(spark):
+    path = tempfile.mkdtemp() + "/large"
+    tokens = 2**30 + 5
+    with open(path, "wb") as file:  # a sparse file: all ids but two are 0
+        for place in (2**30 + 1, tokens - 1):
+            file.seek(2 * place)
+            file.write(b"\x07\x00")
+    rows = token_counts.token_counts(spark, path, 7, block_tokens=1 << 24).collect()
+    assert sorted((r.document, r.first_token, r.n_tokens, r.ended) for r in rows) == [(0, 0, 2**30 + 1, True), (1, 2**30 + 2, 2, True)]
