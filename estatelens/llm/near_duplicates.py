@@ -81,11 +81,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, rows: in
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that stay when each group of near duplicates keeps its smallest doc_id.
 
-    Rows that repeat a doc_id leave one; rows without a doc_id all stay.
+    Rows that repeat a doc_id and its text leave one; a doc_id's other texts are
+    documents of their own.  Rows without a doc_id all stay.
     """
-    kept = near_duplicates(docs, width, percent).filter("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.filter("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.filter("doc_id is null"))
+    named = docs.filter("doc_id is not null").withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = near_duplicates(named.select(F.col("_key").alias("doc_id"), "text"), width, percent)
+    groups = found.select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    first = named.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first"))
+    kept = named.join(first.select("first._key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.select(docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def _texts(docs: DataFrame) -> DataFrame:

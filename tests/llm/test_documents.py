@@ -81,6 +81,12 @@ def test_near_duplicates_equal_all_pairs(spark, width, percent):
     assert kept.doc_id.isna().sum() == 1
 
 
+def test_texts_that_share_a_doc_id_are_documents_of_their_own(spark):
+    rows = [(1, prose(1)), (1, prose(2)), (1, prose(2)), (2, prose(2)), (3, prose(1)), (3, prose(3))]
+    kept = near_duplicates.without_near_duplicates(table(spark, rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, prose(1)), (1, prose(2)), (3, prose(3))])
+
+
 def test_block_comparison_joins_what_is_linked():
     sets = [np.arange(0, 100), np.arange(2, 102), np.arange(500, 600), np.arange(5, 105)]
     links = near_duplicates.joining_links(np.arange(4), np.arange(4), np.concatenate(sets), np.array([100] * 4), 85)
