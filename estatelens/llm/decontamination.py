@@ -23,6 +23,7 @@ from estatelens.session import ship_package
 
 WORD = re.compile(r"\w+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
+PASSAGE = 50  # covered tokens that make a leak of an item of any length
 LEAKS = "array<struct<item_id bigint, covered bigint, coverage double>>"
 
 
@@ -53,7 +54,7 @@ class Items:
         return np.fromiter((self.ids.get(w, 0) for w in words), np.uint64, len(words))
 
     def leaks(self, text: str | None, share: float) -> list[dict]:
-        """Items of which tiles in ``text`` cover ``share`` or more."""
+        """Items of which tiles in ``text`` cover ``share`` or more, or a whole passage."""
         ids = self.numbers(WORD.findall((text or "").lower()))
         if len(ids) < self.least:
             return []
@@ -73,9 +74,10 @@ class Items:
         for k in np.unique(item):
             mine, tokens = item == k, self.tokens[k]
             reach = len(np.unique(place[mine][:, None] + np.arange(self.least)))  # tiles cover no more than this
-            if reach >= share * len(tokens):
+            enough = min(share * len(tokens), PASSAGE)
+            if reach >= enough:
                 covered = tiled(ids, tokens, at[mine], place[mine], self.least)
-                if covered >= share * len(tokens):
+                if covered >= enough:
                     found.append({"item_id": self.names[k], "covered": covered, "coverage": covered / len(tokens)})
         return found
 
@@ -131,7 +133,7 @@ def _finder(items: Items, share: float):
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, share: float = 0.5) -> DataFrame:
-    """(doc_id, item_id, covered, coverage): documents whose tiles cover ``share`` or more of an item's tokens.
+    """(doc_id, item_id, covered, coverage): documents whose tiles cover ``share`` of an item's tokens, or PASSAGE of them.
 
     Tokens are lower-cased runs of letters, digits and underscores.  Null texts
     hold nothing; each row of ``docs`` is judged by itself.

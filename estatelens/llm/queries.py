@@ -37,7 +37,7 @@ def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents that hold at least half of a benchmark item."""
+    """Documents that hold at least half of a benchmark item, or a long passage of it."""
     return decontamination.benchmark_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
 
 

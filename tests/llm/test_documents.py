@@ -108,6 +108,14 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert decontamination.benchmark_leaks(table(spark, rows), benchmark.limit(0)).isEmpty()
 
 
+def test_a_long_passage_of_a_longer_item_is_found(spark):
+    item = prose(1, 300).split()
+    rows = table(spark, [(1, " ".join([prose(5), *item[100:200], prose(6)])), (2, " ".join([prose(7), *item[:40]]))])
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.covered) for r in decontamination.benchmark_leaks(rows, benchmark).collect()] == [(1, 7, 100)]
+    assert [r.doc_id for r in decontamination.without_leaks(rows, benchmark).collect()] == [2]
+
+
 def test_sources_reach_their_weights(spark):
     docs = table(spark, [(i, prose(i, 3)) for i in range(3000)] + ODD)
     mixed = mixing.mix_sources(docs, {"s0": 3.0, "s1": 1.0}, rows=40_000)
