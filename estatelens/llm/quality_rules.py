@@ -13,12 +13,13 @@ from estatelens.session import cut_lineage
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
+UNSPACED = r"[\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}\\p{IsTibetan}]"  # scripts without word spaces, for SQL
 
 #: Rejecting conditions in SQL on a text and its measures; thresholds leave ordinary prose of any language alone.
 RULES: Mapping[str, str] = {
     "symbols": "100 * n_symbols > 30 * n_words",
     "repeated lines": r"100 * n_dup_lines > 50 * size(split(text, '\n'))",
-    "long words": "word_chars > 25 * n_words",
+    "long words": f"word_chars > 25 * n_words and 2 * regexp_count(text, '{UNSPACED}') <= word_chars",
     "shouting": r"2 * regexp_count(text, '\\p{Lu}') > regexp_count(text, '\\p{L}')",
 }
 

@@ -146,3 +146,11 @@ def test_quality_rules_keep_prose_and_reject_junk(spark):
     assert quality_rules.judge(table(spark, [])).isEmpty()
 
 
+def test_long_runs_are_only_junk_in_scripts_with_word_spaces(spark):
+    def runs(first: int, letters: int) -> str:
+        draw = random.Random(first)
+        return " ".join("".join(chr(first + draw.randrange(letters)) for _ in range(40)) for _ in range(60))
+
+    # Made-up runs of Chinese, Japanese, Thai and Latin letters.
+    rows = [(1, runs(0x4E00, 5000)), (2, runs(0x3042, 70)), (3, runs(0x0E01, 46)), (4, runs(ord("a"), 26))]
+    assert {r.doc_id: r.kept for r in quality_rules.judge(table(spark, rows)).collect()} == {1: True, 2: True, 3: True, 4: False}
