@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.llm import (
     decontamination,
+    fill_middle,
     mixing,
     near_duplicates,
+    packing,
     quality_classifier,
     quality_rules,
     secret_ledger,
@@ -59,3 +63,14 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's measures and whether the quality rules keep it."""
     return quality_rules.judge(_table(spark, sf_dir, "documents"))
+
+
+def filled_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle string, half of them suffix first."""
+    return fill_middle.fill_in_middle_digest(_table(spark, sf_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents' tokens in sequences of 1024; TOKENIZER_DIR names the folder of the vocabulary."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.packing_digest(_table(spark, sf_dir, "documents"), vocabulary)
