@@ -75,16 +75,17 @@ def spread(sizes: Sequence[int], windows: int) -> np.ndarray:
 
 
 def fitting(sizes: Sequence[int], capacity: int) -> np.ndarray:
-    """The window of every size, over as few windows as keep each within the capacity."""
+    """The window of every size, none above the capacity; each try takes as many more windows as the fullest one exceeds it."""
     windows = -(-sum(sizes) // capacity)
     while True:
         found = spread(sizes, windows)
-        if not len(found) or np.bincount(found, weights=sizes).max() <= capacity:
+        fullest = int(np.bincount(found, weights=sizes).max(initial=0))
+        if fullest <= capacity:
             return found
-        windows += 1
+        windows = -(-windows * fullest // capacity)
 
 
-def pack(docs: DataFrame, vocabulary: str, end_id: int = 0, window: int = 1024, longest: int = 256, group: int = 1024) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, end_id: int = 0, window: int = 1024, longest: int = 256, group: int = 512) -> DataFrame:
     """(doc_id, start, length, doc_tokens, sequence_id, offset, ids) for every piece of ``docs`` (doc_id, text).
 
     ``vocabulary`` is the path of a byte-level vocabulary's rank file, which only
