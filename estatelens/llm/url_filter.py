@@ -2,10 +2,15 @@
 
 Host names run words together.  A unigram model, counted over the text of all
 pages, splits them by the most probable segmentation (Viterbi); a multinomial
-naive Bayes model then judges the words of host and path.  It learns from the
-URLs that the rules decide and from a few words known to mark unwanted hosts.
-All weights are shares of what was counted, so a verdict depends on the kind of
-pages and not on their number.
+naive Bayes model then judges the words of host and path.
+
+The model learns from hosts: those that the caller has judged, and all others by
+whether their names hold a word that often marks unwanted hosts.  Such a word also
+gets a few counts in advance, which the other words of a URL can outweigh: words
+that unwanted hosts share lead to a block without any marked word, and a marked
+word among words of ordinary hosts doesn't.  Every host counts each of its words
+once, and all weights are shares of what was counted, so verdicts depend on the kind
+of pages and not on their number.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LONGEST = 20  # characters of the longest word that a host name is split into
 UNKNOWN = 1e-5  # chance of a word that the pages don't hold, before a tenth for each character
 SLOTS = 2**16  # slots that the judged words are hashed to; bounds the model
-SMOOTHING = 0.01  # share of a verdict's words that every word gets on top of its own
+SMOOTHING = 0.005  # share of a verdict's words that every word gets on top of its own
 LEAST_ODDS = 20  # how much likelier blocked than allowed a URL without a rule must be; a page blocked in error is lost
 
 
@@ -45,19 +50,21 @@ RULES = (
     Rule("block", "com", "/de/"),
 )
 
-#: Words of hosts that sell, spam or gamble.
+#: Words that often mark hosts that sell, spam or gamble.
 UNWANTED = ("adult", "bet", "bets", "casino", "cheap", "farm", "loan", "pills", "poker", "porn", "replica", "sex", "spam", "viagra", "xxx")
-UNWANTED_SHARE = 10  # what each counts for among blocked URLs, as a multiple of all their words
+IN_ADVANCE = 0.15  # share of the unwanted hosts' words that each of them counts for before anything is counted
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, judged: DataFrame | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict, words, score) for every row of ``pages`` (page_id, url, html).
 
     host: after the first "://" up to "/", "?", "#" or the end, A-Z lower-cased;
     path: from there to "?", "#" or the end; both empty for a null url or one
     without "://".  rule: the longest that fits, else null and the verdict is
     the model's.  words: the host's words; score: log odds of block over allow.
-    Null html adds no words to the unigram counts.
+    Null html adds no words to the unigram counts.  ``judged`` may hold verdicts on
+    some hosts, as rows of (host, verdict), for the model to learn from; a host with
+    both verdicts counts as blocked.  Other columns are ignored.
     """
     ship_package(pages.sparkSession)
     parts = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -73,13 +80,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     hosts = split.select("host").distinct()
     words = host_words(hosts, unigrams(pages.select(F.regexp_replace("html", "<[^>]*>", " ").alias("text"))))
     known = cut_lineage(split.join(words, "host", "left").withColumn("rule", ruled).withColumn("decided", decided))
-    tokens = F.transform(F.concat(F.coalesce("words", F.array().cast("array<string>")), _runs("path")), _slot)
-    # A rule's own words say why it fits, not what the host is like.
-    told = F.filter(tokens, lambda t: ~F.array_contains(F.transform(_runs("rule"), _slot), t))
-    odds = _log_odds(known.filter("decided is not null").select("decided", told.alias("tokens")))
-    judged = known.withColumn("score", _total(odds)(tokens))
+    runs = F.concat(F.coalesce("words", F.array().cast("array<string>")), _runs("path"))
+    tokens = F.transform(runs, lambda w: _slot(F.regexp_replace(w, r"^\p{N}+$", "0")))  # numbers only tell pages apart
+    marked = F.arrays_overlap(F.coalesce("words", F.array().cast("array<string>")), F.array(*map(F.lit, UNWANTED)))
+    learned = known.filter("host <> ''").select("host", marked.alias("unwanted"), F.explode(tokens).alias("slot")).distinct()
+    if judged is not None:
+        told = judged.groupBy(F.translate("host", UPPER, LOWER).alias("host")).agg(F.bool_or(F.col("verdict") == "block").alias("told"))
+        learned = learned.join(told, "host", "left").withColumn("unwanted", F.coalesce("told", "unwanted"))
+    scored = known.withColumn("score", _total(_log_odds(learned))(tokens))
     verdict = F.coalesce("decided", F.when(F.col("score") > math.log(LEAST_ODDS), F.lit("block")).otherwise(F.lit("allow")))
-    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "words", "score")
+    return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "words", "score")
 
 
 def unigrams(texts: DataFrame) -> DataFrame:
@@ -147,16 +157,14 @@ def _slot(word: Column) -> Column:
     return F.when(place > 0, place + (SLOTS - 1)).otherwise(F.pmod(F.xxhash64(word), F.lit(SLOTS))).cast("int")
 
 
-def _log_odds(urls: DataFrame) -> np.ndarray:
-    """Log odds of block over allow by slot, from (decided, tokens) and the unwanted words; both verdicts weigh alike."""
-    counts = urls.select("decided", F.explode("tokens").alias("slot")).groupBy("slot").agg(
-        F.count_if(F.col("decided") == "allow").alias("allow"), F.count_if(F.col("decided") == "block").alias("block")
-    )
+def _log_odds(learned: DataFrame) -> np.ndarray:
+    """Log odds of block over allow by slot, from distinct (host, unwanted, slot); both kinds of hosts weigh alike."""
+    counts = learned.groupBy("slot").agg(F.count_if(~F.col("unwanted")).alias("wanted"), F.count_if("unwanted").alias("unwanted"))
     seen = np.zeros((2, SLOTS + len(UNWANTED)))
     for row in counts.collect():  # at most one row a slot
-        seen[:, row.slot] = row.allow, row.block
+        seen[:, row.slot] = row.wanted, row.unwanted
     shares = seen / np.maximum(seen.sum(axis=1, keepdims=True), 1) + SMOOTHING
-    shares[1, SLOTS:] += UNWANTED_SHARE
+    shares[1, SLOTS:] += IN_ADVANCE
     return np.log(shares[1]) - np.log(shares[0])
 
 
