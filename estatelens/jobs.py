@@ -37,6 +37,7 @@ JOBS = {
                 "shell_job_steps", "job_package_paths", "search_roots", "package_failure_rates",
                 "package_duration_percentiles", "executor_distinct_counts", "long_running_executions",
                 "execution_landing_quality", "execution_daily_trend", "busiest_packages", "package_execution_coverage",
+                "execution_concurrency", "package_outages", "job_schedule_calendar", "job_run_overlaps",
                 "project_archive_unpack", "legacy_package_decode", "package_nodes",
                 "package_connections", "package_sql_tasks", "package_sql_sources",
                 "package_cdata_sql", "package_scripts", "package_dataflows",
@@ -48,6 +49,8 @@ JOBS = {
                 "estate_cdc_risk_ranking", "dependency_impact_closure", "role_membership_closure",
                 "foreign_key_load_order", "estate_inventory_counts", "secret_exposure_scan",
                 "job_package_coverage", "package_connection_targets", "code_search", "redact_secrets",
+                "unused_tables", "schema_drift", "effective_permissions", "package_copy_status",
+                "package_connection_secrets", "table_lineage",
             ],
         ),
         (landing, ["catalog_snapshot_ingest"]),

@@ -89,7 +89,12 @@ def parse_errors(nodes: DataFrame) -> DataFrame:
 
 
 def package_connections(nodes: DataFrame) -> DataFrame:
-    """Connection managers with connection string, server and database.
+    """Connection managers with redacted connection string, server and database."""
+    return connection_managers(nodes).withColumn("connection_string", redact("connection_string"))
+
+
+def connection_managers(nodes: DataFrame) -> DataFrame:
+    """Connection managers as they are written, credentials included; redact them before they leave a job.
 
     Managers in the package namespace count; a package with none there uses
     the local name in any namespace.  Values come from the first matching
@@ -167,7 +172,7 @@ def package_connections(nodes: DataFrame) -> DataFrame:
         *KEYS,
         F.col("cm_id").alias("node_id"),
         "name",
-        redact(F.col("connection_string")).alias("connection_string"),
+        "connection_string",
         "server",
         "database",
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import estate as es
-from estatelens.operators import graphs
+from estatelens.operators import drift, graphs, jobs, package_estate, permissions, scope, table_use
 from estatelens.operators import packages as pk
 from estatelens.sources import artifacts as art
 from estatelens.sources.tables import Estate, read_raw
@@ -86,3 +86,44 @@ def code_search(spark: SparkSession, source_dir: str, term: str = DEFAULT_SEARCH
 def redact_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Module source text with passwords, tokens and keys masked."""
     return es.redact_secrets(Estate(spark, source_dir).sql_objects)
+
+
+def unused_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tables that no code, foreign key, package or agent job mentions, largest first."""
+    est = Estate(spark, source_dir)
+    packages = art.packages(est.package_files)
+    nodes = pk.shred_packages(packages)
+    texts = [
+        pk.package_sql_tasks(nodes).select("sql_text"),
+        pk.package_cdata_sql(packages, nodes).select("sql_text"),
+        pk.package_sql_sources(nodes).select("value"),
+        jobs.tsql_job_steps(est.agent_job_steps).select("sql_text"),
+    ]
+    scoped = scope.in_scope(est.sql_objects, scope.discover_schemas(est.sql_databases, est.sql_objects))
+    return table_use.unused_tables(scoped, est.sql_objects, est.sql_databases, est.sql_indexes, est.sql_dependencies, texts)
+
+
+def schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns added, dropped or retyped between successive snapshots of a database."""
+    return drift.schema_drift(Estate(spark, source_dir).schema_snapshots)
+
+
+def effective_permissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every database user may do, through own grants and roles."""
+    return permissions.effective_permissions(Estate(spark, source_dir).sql_principals)
+
+
+def package_copy_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each stored copy of a package is current, outdated, damaged or in conflict."""
+    return package_estate.package_copy_status(Estate(spark, source_dir).package_versions)
+
+
+def package_connection_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connection strings per package that hold a credential, before and after redaction."""
+    est = Estate(spark, source_dir)
+    return package_estate.package_connection_secrets(art.packages(est.package_files), est.package_versions)
+
+
+def table_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which tables feed which others through the data flows of packages."""
+    return package_estate.table_lineage(pk.shred_packages(art.packages(Estate(spark, source_dir).package_files)))

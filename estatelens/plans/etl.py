@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.operators import etl, executions, jobs
+from estatelens.operators import etl, executions, jobs, run_history, schedules
 from estatelens.operators import packages as pk
 from estatelens.sources import artifacts as art
 from estatelens.sources.tables import Estate
@@ -93,6 +95,20 @@ def search_roots(spark: SparkSession, source_dir: str, roots: str | None = None)
     return jobs.search_roots(Estate(spark, source_dir).agent_job_steps, roots)
 
 
+# The month after the snapshot, for which planned runs are listed.
+PLANNED = (dt.date(2026, 7, 1), dt.date(2026, 8, 1))
+
+
+def job_schedule_calendar(spark: SparkSession, source_dir: str, start: dt.date = PLANNED[0], end: dt.date = PLANNED[1]) -> DataFrame:
+    """Planned run times of every enabled schedule from ``start`` to before ``end``."""
+    return schedules.job_schedule_calendar(Estate(spark, source_dir).agent_schedules, start, end)
+
+
+def job_run_overlaps(spark: SparkSession, source_dir: str, start: dt.date = PLANNED[0], end: dt.date = PLANNED[1]) -> DataFrame:
+    """Planned runs that start while other jobs of the same server are running."""
+    return schedules.job_run_overlaps(Estate(spark, source_dir).agent_schedules, start, end)
+
+
 # Execution feed -------------------------------------------------------------
 
 
@@ -131,6 +147,16 @@ def busiest_packages(spark: SparkSession, source_dir: str) -> DataFrame:
     return executions.busiest_packages(Estate(spark, source_dir).etl_executions)
 
 
+def execution_concurrency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each server's daily peak of executions running at once."""
+    return run_history.execution_concurrency(Estate(spark, source_dir).etl_executions)
+
+
+def package_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every package's runs of failures without a success, and its recovery."""
+    return run_history.package_outages(Estate(spark, source_dir).etl_executions)
+
+
 def package_execution_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every deployed package with its number of runs, last start and last failure."""
     est = Estate(spark, source_dir)

@@ -69,6 +69,22 @@ SERVER_RELATIONS = {
         "s.freq_interval, s.freq_subday_type, s.freq_subday_interval, s.active_start_time "
         "FROM msdb.dbo.sysjobschedules l JOIN msdb.dbo.sysschedules s ON s.schedule_id = l.schedule_id"
     ),
+    "agent_schedules": (
+        "SELECT CAST(j.job_id AS nvarchar(36)) AS job_id, j.name AS job_name, j.enabled AS job_enabled, s.schedule_id, "
+        "s.name AS schedule_name, s.enabled, s.freq_type, s.freq_interval, s.freq_subday_type, s.freq_subday_interval, "
+        "s.freq_relative_interval, s.freq_recurrence_factor, s.active_start_date, s.active_end_date, "
+        "s.active_start_time, s.active_end_time, CASE WHEN r.last_run_date > 0 THEN r.last_run_duration / 10000 * 3600 "
+        "+ r.last_run_duration / 100 % 100 * 60 + r.last_run_duration % 100 END AS last_run_seconds "
+        "FROM msdb.dbo.sysjobs j JOIN msdb.dbo.sysjobschedules l ON l.job_id = j.job_id "
+        "JOIN msdb.dbo.sysschedules s ON s.schedule_id = l.schedule_id "
+        "LEFT JOIN msdb.dbo.sysjobservers r ON r.job_id = j.job_id AND r.server_id = 0"
+    ),
+    "stored_packages": (
+        "SELECT 'msdb' AS origin, '\\MSDB\\' + COALESCE(NULLIF(f.foldername, '') + '\\', '') + p.name AS path, "
+        "NULLIF(f.foldername, '') AS folder, DATALENGTH(p.packagedata) AS size_bytes, p.createdate AS modified_time, "
+        "CAST(p.packagedata AS varbinary(max)) AS content "
+        "FROM msdb.dbo.sysssispackages p LEFT JOIN msdb.dbo.sysssispackagefolders f ON f.folderid = p.folderid"
+    ),
 }
 
 # Flat relations of a server's ETL catalog; values marked sensitive are never read.
@@ -166,6 +182,12 @@ DATABASE_RELATIONS = {
 }
 
 
+# Relations read over several connections, by the number that their rows are dealt on.
+SPLIT_ON = {"executions": "execution_id"}
+ROWS_PER_TASK = 500_000
+MOST_CONNECTIONS = 8  # to one server at a time, so that a collection doesn't slow its own work
+
+
 @dataclass
 class Source:
     """One place to read from: a server, or one database of it."""
@@ -176,16 +198,26 @@ class Source:
     options: dict[str, str] = field(default_factory=dict)
 
 
-def _read(spark: SparkSession, source: Source, query: str, timeout: int) -> DataFrame:
-    reader = (
-        spark.read.format("jdbc")
-        .option("url", source.url)
-        .option("query", query)
-        .option("queryTimeout", timeout)
-    )
-    for key, value in source.options.items():
-        reader = reader.option(key, value)
-    df = reader.load().withColumn("server_id", F.lit(source.server_id).cast("bigint"))
+def _load(spark: SparkSession, source: Source, **options) -> DataFrame:
+    return spark.read.format("jdbc").options(**{"url": source.url, **source.options, **options}).load()
+
+
+def _read(spark: SparkSession, source: Source, query: str, timeout: int, split_on: str | None = None) -> DataFrame:
+    """A query's rows with the scope keys.
+
+    With ``split_on`` the source is asked first for that column's range and the
+    number of rows; a long result is then read by several tasks, each a part of
+    the range.
+    """
+    parts = {}
+    if split_on:
+        bounds = f"SELECT MIN({split_on}) AS low, MAX({split_on}) AS high, COUNT(*) AS found FROM ({query}) q"
+        low, high, found = _load(spark, source, query=bounds, queryTimeout=timeout).first()
+        if found > ROWS_PER_TASK:
+            tasks = min(MOST_CONNECTIONS, -(-found // ROWS_PER_TASK))
+            parts = {"partitionColumn": split_on, "lowerBound": low, "upperBound": high + 1, "numPartitions": tasks}
+    asked = {"dbtable": f"({query}) q", **parts} if parts else {"query": query}
+    df = _load(spark, source, **asked, queryTimeout=timeout).withColumn("server_id", F.lit(source.server_id).cast("bigint"))
     if source.database_id is not None:
         df = df.withColumn("database_id", F.lit(source.database_id).cast("int"))
     return df
@@ -223,7 +255,7 @@ def read_catalog(
             path = f"{target}/{name}/{scope}"
             try:
                 folder = committed(spark, path) or write_once(
-                    _lower_columns(_read(spark, source, query, timeout)), path
+                    _lower_columns(_read(spark, source, query, timeout, SPLIT_ON.get(name))), path
                 )
                 table = spark.read.parquet(folder)
                 found.append((name, table, table.count(), None, time.time() - started))
@@ -278,6 +310,8 @@ SNAPSHOT = {
     ),
     "ssis_environments": (["environment_variables"], {}),
     "etl_executions": (["executions"], {}),
+    "agent_schedules": (["agent_schedules"], {}),
+    "package_files": (["stored_packages"], {}),
 }
 
 

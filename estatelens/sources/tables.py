@@ -103,6 +103,22 @@ SCHEMAS: dict[str, str] = {
         "server_id bigint, origin string, path string, folder string, size_bytes bigint, "
         "modified_time timestamp, content binary"
     ),
+    "agent_schedules": (
+        "server_id bigint, job_id string, job_name string, job_enabled boolean, schedule_id bigint, "
+        "schedule_name string, enabled boolean, freq_type int, freq_interval int, freq_subday_type int, "
+        "freq_subday_interval int, freq_relative_interval int, freq_recurrence_factor int, "
+        "active_start_date int, active_end_date int, active_start_time int, active_end_time int, "
+        "last_run_seconds int"
+    ),
+    "schema_snapshots": (
+        "server_id bigint, database_id int, snapshot_at timestamp, schema_name string, table_name string, "
+        "object_id int, column_id int, column_name string, type_name string, max_length int, "
+        "precision int, scale int"
+    ),
+    "package_versions": (
+        "copy_id bigint, server_id bigint, origin string, path string, package_guid string, version_guid string, "
+        "version_major int, version_minor int, version_build int, saved_at timestamp, checksum string, content binary"
+    ),
 }
 
 CATALOG_TABLES = [
