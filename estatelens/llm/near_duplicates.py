@@ -110,7 +110,8 @@ def _repeated_ids(full: DataFrame, classes: DataFrame) -> DataFrame:
 def _links(docs: DataFrame, full: DataFrame, classes: DataFrame, width: int, percent: int, samples: int) -> DataFrame:
     """Confirmed links (id1, id2) that connect every component of the classes."""
     spark = docs.sparkSession
-    members = full.join(classes, ["class", "doc_id"], "left_semi").select("doc_id", F.explode("bands").alias("bucket")).distinct()
+    one_each = full.join(classes, ["class", "doc_id"], "left_semi").select("class", "doc_id", "bands").dropDuplicates(["class", "doc_id"])
+    members = one_each.select("doc_id", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     members = cut_lineage(members.join(crowded, "bucket"))
 
@@ -147,6 +148,8 @@ def _links(docs: DataFrame, full: DataFrame, classes: DataFrame, width: int, per
         members = members.join(large.select("bucket"), "bucket")
         found = connected_components(links, "id1", "id2").withColumnRenamed("node", "doc_id")
         labels = cut_lineage(near.join(found, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component")))
+        # One link to its component for each document says the same, and the next search starts where this one ended.
+        links = labels.filter("doc_id <> component").select(F.col("component").alias("id1"), F.col("doc_id").alias("id2"))
     return links
 
 
