@@ -37,10 +37,10 @@ def _settled(stars: DataFrame) -> bool:
 
 
 def _large_star(stars: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node with the smallest of the node and its neighbours."""
+    """Link every larger neighbour of a node with the smallest of the node and its neighbours; links may repeat."""
     both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(stars: DataFrame) -> DataFrame:
