@@ -50,7 +50,8 @@ JOBS = {
                 "foreign_key_load_order", "estate_inventory_counts", "secret_exposure_scan",
                 "job_package_coverage", "package_connection_targets", "code_search", "redact_secrets",
                 "unused_tables", "schema_drift", "effective_permissions", "package_copy_status",
-                "package_connection_secrets", "table_lineage",
+                "package_connection_secrets", "table_lineage", "migration_groups", "server_references",
+                "change_capture_keys", "table_context_documents", "module_table_access", "package_run_order",
             ],
         ),
         (landing, ["catalog_snapshot_ingest"]),

@@ -1,8 +1,8 @@
-"""Running totals over keys of any size.
+"""Running totals and neighbouring rows over keys of any size.
 
 A window over a whole server or package would put all its rows into one task.
-Here the order is cut into pieces: rows are summed within their piece, and the
-sums of all earlier pieces, one row each, are added.
+Here the order is cut into pieces: rows are summed or compared within their
+piece, and one row for each other piece adds what lies beyond.
 """
 
 from __future__ import annotations
@@ -31,3 +31,16 @@ def instants(intervals: DataFrame, keys: list[str], start: Column, end: Column)
     ends = intervals.select(*keys, end.alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("ends"))
     events = starts.unionByName(ends).groupBy(*keys, "at").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
     return events.withColumn("change", F.col("starts") - F.col("ends"))
+
+
+def neighbour(rows: DataFrame, keys: list[str], piece: str, order: str, value: str, name: str, later: bool = False) -> DataFrame:
+    """``rows`` with ``name``: a struct of the ``value`` of the row before it in ``order`` (after it if ``later``), null without one.
+
+    ``piece`` and ``order`` are as for ``running_total``.
+    """
+    shift, end = (F.lead, F.min_by) if later else (F.lag, F.max_by)
+    held = F.struct(F.col(value).alias(value))
+    pieces = rows.groupBy(*keys, piece).agg(end(held, F.col(order)).alias("_end"))
+    pieces = pieces.select(*keys, piece, shift("_end").over(Window.partitionBy(*keys).orderBy(piece)).alias("_beyond"))
+    within = rows.withColumn("_within", shift(held).over(Window.partitionBy(*keys, piece).orderBy(order)))
+    return within.join(pieces, [*keys, piece]).withColumn(name, F.coalesce("_within", "_beyond")).drop("_within", "_beyond")

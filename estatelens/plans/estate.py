@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import estate as es
-from estatelens.operators import drift, graphs, jobs, package_estate, permissions, scope, table_use
+from estatelens.operators import drift, graphs, jobs, migration, module_access, package_estate, permissions, run_order, scope, table_facts, table_use
 from estatelens.operators import packages as pk
+from estatelens.session import fresh_work_path
 from estatelens.sources import artifacts as art
 from estatelens.sources.tables import Estate, read_raw
 
@@ -99,8 +100,7 @@ def unused_tables(spark: SparkSession, source_dir: str) -> DataFrame:
         pk.package_sql_sources(nodes).select("value"),
         jobs.tsql_job_steps(est.agent_job_steps).select("sql_text"),
     ]
-    scoped = scope.in_scope(est.sql_objects, scope.discover_schemas(est.sql_databases, est.sql_objects))
-    return table_use.unused_tables(scoped, est.sql_objects, est.sql_databases, est.sql_indexes, est.sql_dependencies, texts)
+    return table_use.unused_tables(_scoped(est), est.sql_objects, est.sql_databases, est.sql_indexes, est.sql_dependencies, texts)
 
 
 def schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,3 +127,55 @@ def package_connection_secrets(spark: SparkSession, source_dir: str) -> DataFram
 def table_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which tables feed which others through the data flows of packages."""
     return package_estate.table_lineage(pk.shred_packages(art.packages(Estate(spark, source_dir).package_files)))
+
+
+def _scoped(est: Estate) -> DataFrame:
+    return scope.in_scope(est.sql_objects, scope.discover_schemas(est.sql_databases, est.sql_objects))
+
+
+def migration_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Databases that refer to each other, directly or through others."""
+    est = Estate(spark, source_dir)
+    return migration.migration_groups(est.sql_instances, est.sql_databases, est.sql_dependencies)
+
+
+def server_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every place in the estate that names a server to connect to."""
+    est = Estate(spark, source_dir)
+    connections = pk.connection_managers(pk.shred_packages(art.packages(est.package_files)))
+    # Written first, so that Spark knows how few names there are before it decides how to join all words with them.
+    path = fresh_work_path(spark, "server-names")
+    migration.server_names(est.sql_instances, connections).write.parquet(path)
+    return migration.server_references(
+        spark.read.parquet(path),
+        est.sql_instances,
+        est.sql_objects,
+        est.agent_job_steps,
+        est.ssis_projects,
+        est.ssis_environments,
+        art.artifacts(est.package_files),
+    )
+
+
+def change_capture_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The columns that identify each table's rows for change capture."""
+    est = Estate(spark, source_dir)
+    return table_facts.change_capture_keys(_scoped(est), est.sql_columns, est.sql_indexes)
+
+
+def table_context_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the catalog knows about each table, one text row per table."""
+    est = Estate(spark, source_dir)
+    return table_facts.table_context_documents(_scoped(est), est.sql_objects, est.sql_columns, est.sql_indexes, est.sql_dependencies)
+
+
+def module_table_access(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which tables and views each code module reads and writes."""
+    est = Estate(spark, source_dir)
+    return module_access.module_table_access(est.sql_databases, est.sql_objects)
+
+
+def package_run_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Levels in which packages can run, each after those that write what it reads."""
+    nodes = pk.shred_packages(art.packages(Estate(spark, source_dir).package_files))
+    return run_order.package_run_order(nodes)
