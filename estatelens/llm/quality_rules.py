@@ -91,14 +91,22 @@ def sampled(docs: DataFrame, rows: int = 2000, seed: int = 0) -> DataFrame:
 def by_rejection_per_cost(sample: DataFrame, rules: Mapping[str, str]) -> list[str]:
     """Rule names, first the one that rejects most sampled rows per second.
 
-    The order only changes how soon a row's fate is known, never the verdict.
+    A rule costs the shortest of three runs less what a run without any rule
+    takes; less than a millisecond counts as one.  The order only changes how soon
+    a row's fate is known, never the verdict.
     """
     sample = cut_lineage(sample)
+
+    def run(condition: str) -> tuple[float, int]:
+        began = time.monotonic()
+        rejected = sample.agg(F.count_if(F.expr(condition))).first()[0]
+        return time.monotonic() - began, rejected
+
+    idle = min(run("false") for _ in range(3))[0]
     gain = {}
     for name, rejects in rules.items():
-        began = time.monotonic()
-        rejected = sample.agg(F.count_if(F.expr(rejects))).first()[0]
-        gain[name] = rejected / (time.monotonic() - began)
+        seconds, rejected = min(run(rejects) for _ in range(3))
+        gain[name] = rejected / max(seconds - idle, 0.001)
     return sorted(rules, key=gain.__getitem__, reverse=True)
 
 
