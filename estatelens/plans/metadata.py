@@ -85,7 +85,10 @@ def metadata_reports(
 ) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """Every catalog report of a metadata run by name, with the run's databases and schemas."""
     dbs = scope.discover_databases(est.sql_databases, databases)
-    found = scope.discover_schemas(est.sql_databases, est.sql_objects, schemas, dbs if databases else None)
+    # Written once: the run's schema reports all read this small table instead of searching the objects again.
+    path = fresh_work_path(est.spark, "schemas")
+    scope.discover_schemas(est.sql_databases, est.sql_objects, schemas, dbs if databases else None).write.parquet(path)
+    found = est.spark.read.parquet(path)
     scoped = scope.in_scope(est.sql_objects, found)
     return {
         "server_version": instance.server_version(est.sql_instances),
