@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatelens.operators.etl import EXECUTION_COLUMNS
@@ -42,7 +42,7 @@ def _either(source_dir: str, name: str) -> str:
 
 
 # Layout of the tables and state these jobs keep; a new layout starts from new folders.
-STATE_LAYOUT = "layout-4"
+STATE_LAYOUT = "layout-5"
 
 
 def job_paths(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
@@ -128,31 +128,6 @@ def package_file_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 _STATE_COLUMNS = [c for c in EXECUTION_COLUMNS if c not in ("server_id", "execution_id")]
 
 
-def _reduce_versions(rows: DataFrame) -> DataFrame:
-    """Latest version per execution, with every landed_at seen for it."""
-    return rows.groupBy("server_id", "execution_id").agg(
-        F.max_by(F.col("r"), F.col("r.landed_at")).alias("r"),
-        F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"),
-    )
-
-
-def merge_executions(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge landed execution rows into the keyed current-state table.
-
-    The newest landed_at wins whatever the arrival order; ``seen`` keeps the
-    distinct landed_at values, so repeated deliveries are counted once.
-    """
-    incoming = batch.select(
-        "server_id",
-        "execution_id",
-        F.struct(*_STATE_COLUMNS).alias("r"),
-        F.array(F.col("landed_at")).alias("seen"),
-    )
-    if state is None:
-        return _reduce_versions(incoming)
-    return _reduce_versions(incoming.unionByName(state.select("server_id", "execution_id", "r", "seen")))
-
-
 # Execution ids of one server that are stored, and rewritten, together.
 IDS_PER_PIECE = 1_000_000
 
@@ -162,6 +137,40 @@ def _piece(ids: int) -> Column:
     return F.concat_ws("-", F.lit("ids"), F.col("server_id").cast("string"), F.expr(f"cast(execution_id div {ids} as string)"))
 
 
+def merge_executions(state: DataFrame | None, batch: DataFrame, ids: int) -> DataFrame:
+    """Merge landed execution rows into the keyed current-state table, laid out by ``piece``.
+
+    The newest landed_at wins whatever the arrival order; ``seen`` keeps the
+    distinct landed_at values, so repeated deliveries are counted once.
+    ``touched`` marks the executions of this batch and ``was`` keeps the version
+    they had before it.  Rows move between tasks once: all versions of an
+    execution meet in the task that writes it, in the order of the files.
+    """
+    rows = batch.select("server_id", "execution_id", *_STATE_COLUMNS, F.lit(None).cast("array<timestamp>").alias("seen"))
+    if state is not None:
+        rows = rows.unionByName(state.select("server_id", "execution_id", "r.*", "seen"))
+    # A quarter of a piece at a time, so that a large piece is spread over tasks.
+    part = F.expr(f"execution_id div {max(1, ids // 4)}")
+    rows = rows.withColumns({"piece": _piece(ids), "_part": part}).repartition("piece", "_part")
+    newest = Window.partitionBy("piece", "_part", "server_id", "execution_id").orderBy(F.desc_nulls_last("landed_at"))
+    versions = newest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    version = F.struct(*_STATE_COLUMNS)
+    return (
+        rows.select(
+            "server_id",
+            "execution_id",
+            version.alias("r"),
+            F.array_distinct(F.flatten(F.collect_list(F.coalesce("seen", F.array("landed_at"))).over(versions))).alias("seen"),
+            F.bool_or(F.col("seen").isNull()).over(versions).alias("touched"),
+            F.first(F.when(F.col("seen").isNotNull(), version), ignorenulls=True).over(versions).alias("was"),
+            F.row_number().over(newest).alias("_version"),
+            "piece",
+        )
+        .filter("_version = 1")
+        .drop("_version")
+    )
+
+
 def state_pieces(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """(piece, folder): where each piece of the state stands after a batch."""
     path = committed(spark, f"{root}/pieces/batch={batch_id}") if batch_id >= 0 else None
@@ -184,25 +193,18 @@ def _daily(root: str, batch_id: int) -> str:
     return f"{root}/daily/batch={batch_id}"
 
 
-def _state_rows(state: DataFrame) -> DataFrame:
-    return state.select("server_id", "execution_id", *[F.col(f"r.{c}").alias(c) for c in _STATE_COLUMNS])
-
-
-def daily_deltas(previous: DataFrame | None, merged: DataFrame, batch: DataFrame) -> DataFrame:
-    """Signed changes to the daily package counts caused by one batch.
+def daily_deltas(merged: DataFrame) -> DataFrame:
+    """Signed changes to the daily package counts caused by the batch that wrote ``merged``.
 
-    Only executions present in the batch can change: their previous version
-    is taken out (-1) and their merged version put in (+1), so a late or
-    re-landed row moves counts only on the days it touches.
+    Only executions of the batch can change: their previous version is taken
+    out (-1) and their merged version put in (+1), so a late or re-landed row
+    moves counts only on the days it touches.
     """
     from estatelens.operators.executions import daily_contributions
 
-    touched = batch.select("server_id", "execution_id").distinct()
-    now = daily_contributions(_state_rows(merged).join(touched, ["server_id", "execution_id"], "left_semi"), 1)
-    if previous is None:
-        return now
-    before = daily_contributions(_state_rows(previous).join(touched, ["server_id", "execution_id"], "left_semi"), -1)
-    return now.unionByName(before)
+    touched = merged.filter("touched")
+    now = daily_contributions(touched.select("server_id", "r.*"), 1)
+    return now.unionByName(daily_contributions(touched.filter("was is not null").select("server_id", "was.*"), -1))
 
 
 def merge_stream(stream: DataFrame, root: str, checkpoint: str, ids_per_piece: int = IDS_PER_PIECE) -> int | None:
@@ -221,13 +223,12 @@ def merge_stream(stream: DataFrame, root: str, checkpoint: str, ids_per_piece: i
     spark = stream.sparkSession
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        before = state_pieces(spark, root, batch_id - 1)
+        touched = batch.select(_piece(ids_per_piece).alias("piece")).distinct().persist()
         try:
-            before = state_pieces(spark, root, batch_id - 1)
-            touched = batch.select(_piece(ids_per_piece).alias("piece")).distinct()
             previous = _read_pieces(before.join(touched, "piece", "left_semi"))
-            changed = merge_executions(previous, batch).withColumn("piece", _piece(ids_per_piece))
-            folder = write_once(changed, _state(root, batch_id), ["piece"])
+            changed = merge_executions(previous, batch, ids_per_piece)
+            folder = write_once(changed, _state(root, batch_id), ["piece"], arranged=True)
             pieces = before.join(touched, "piece", "left_anti").unionByName(touched.withColumn("folder", F.lit(folder)))
             write_once(pieces, f"{root}/pieces/batch={batch_id}")
 
@@ -235,12 +236,12 @@ def merge_stream(stream: DataFrame, root: str, checkpoint: str, ids_per_piece: i
             daily_path = committed(spark, _daily(root, batch_id - 1)) if batch_id > 0 else None
             daily = spark.read.parquet(daily_path) if daily_path else None
             if merged is not None:
-                daily = fold_daily(daily, daily_deltas(previous, merged, batch))
+                daily = fold_daily(daily, daily_deltas(merged))
             if daily is not None:
                 write_once(daily, _daily(root, batch_id))
             spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(f"{root}/batches")
         finally:
-            batch.unpersist()
+            touched.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(commit)
