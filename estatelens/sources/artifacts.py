@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.session import ship_package
+from estatelens.functions.batches import batch_rows
 from estatelens.functions.text import decode_text, extension, last_segment, strip_drive
 
 ARTIFACT_KEYS = ["server_id", "origin", "path"]
@@ -149,26 +150,24 @@ def _unpack_one(server_id, path, content) -> list[tuple]:
 
 
 def _unpack_batches(
-    batches: Iterator[pa.RecordBatch], flush_rows: int = 1024, flush_chars: int = 64_000_000
+    batches: Iterator[pa.RecordBatch], flush_rows: int = 1024, flush_chars: int = 4_000_000
 ) -> Iterator[pa.RecordBatch]:
     """Archive rows in, member rows out, after ``flush_rows`` of them or ``flush_chars`` of text."""
-    for batch in batches:
-        cols = batch.to_pydict()
-        out: list[tuple] = []
-        chars = 0
-        for server_id, path, content in zip(cols["server_id"], cols["path"], cols["content"]):
-            members = _unpack_one(server_id, path, content or b"")
-            out.extend(members)
-            chars += sum(len(value) for member in members for value in member if isinstance(value, str))
+    out: list[tuple] = []
+    chars = 0
+    for server_id, path, content in batch_rows(batches, ["server_id", "path", "content"]):
+        for member in _unpack_one(server_id, path, content or b""):
+            out.append(member)
+            chars += sum(len(value) for value in member if isinstance(value, str))
             if len(out) >= flush_rows or chars >= flush_chars:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, type=t.type) for c, t in zip(zip(*out), UNPACK_SCHEMA)], schema=UNPACK_SCHEMA
-                )
+                yield _member_batch(out)
                 out, chars = [], 0
-        if out:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, type=t.type) for c, t in zip(zip(*out), UNPACK_SCHEMA)], schema=UNPACK_SCHEMA
-            )
+    if out:
+        yield _member_batch(out)
+
+
+def _member_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, type=t.type) for c, t in zip(zip(*rows), UNPACK_SCHEMA)], schema=UNPACK_SCHEMA)
 
 
 def unpack_archives(package_files: DataFrame) -> DataFrame:
